@@ -34,7 +34,7 @@ def point_amount(text: Column) -> Column:
 def strict_date(text: Column, fmt: str, pattern: str) -> Column:
     """Parse ``text`` as a date in ``fmt`` when it has the shape ``pattern``;
     impossible dates (such as 2024-02-30) give NULL."""
-    return F.when(text.rlike(pattern), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(pattern), F.try_to_date(text, fmt))
 
 
 def float_value(text: Column) -> Column:
