@@ -25,6 +25,10 @@ _NEEDS_LEGS = {
 }
 
 
+# Queries that read the monthly legs defined in monthly_legs.sql.
+_NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_totals"}
+
+
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -38,6 +42,8 @@ def reference_sql(name: str, **params) -> str:
     text = _text(name)
     if name in _NEEDS_LEGS:
         text = _text("statement_legs") + "\n" + text
+    elif name in _NEEDS_MONTHLY:
+        text = _text("monthly_legs") + "\n" + text
     for key, value in params.items():
         text = text.replace(f"@{key}@", str(value))
     return text
@@ -47,5 +53,5 @@ def available() -> list[str]:
     return sorted(
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name != "statement_legs.sql"
+        if p.name.endswith(".sql") and p.name not in ("statement_legs.sql", "monthly_legs.sql")
     )
