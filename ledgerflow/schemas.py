@@ -130,6 +130,9 @@ DEBIT_NATURAL_KEY = (
     "bank",
 )
 
+# Ledger keys are unique: ``id`` in the category, debit, manual and loan tables,
+# this pair in the card table. Joins against a ledger rely on it and do not
+# de-duplicate the ledger side first.
 CARD_KEY = ("statement_file_name", "statement_id_in_file")
 
 # Columns a card import overwrites; the others are hand-made annotations.

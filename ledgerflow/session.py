@@ -10,9 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings every ledgerflow job relies on: adaptive execution re-plans joins
 # from runtime sizes (broadcast only below the threshold, split skewed
-# partitions), and dates are interpreted in UTC.
+# partitions); runtime Bloom filters let a small request table prune a large
+# ledger before a shuffle join; dates are interpreted in UTC.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -198,8 +198,7 @@ def upsert_cards_tracked(stored: DataFrame, card_parsed: DataFrame) -> DataFrame
         F.max_by(F.struct(*schemas.CARD_IMPORTED), F.col("delivered_at")).alias("_new"),
         F.max("delivered_at").alias("_batch_delivery"),
     )
-    current = stored.dropDuplicates(list(schemas.CARD_KEY))
-    merged = current.alias("s").join(latest.alias("n"), list(schemas.CARD_KEY), "full_outer")
+    merged = stored.alias("s").join(latest.alias("n"), list(schemas.CARD_KEY), "full_outer")
     take_new = F.col("n._batch_delivery").isNotNull() & (
         F.col(f"s.{DELIVERY}").isNull() | (F.col("n._batch_delivery") >= F.col(f"s.{DELIVERY}"))
     )
