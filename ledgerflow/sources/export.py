@@ -104,9 +104,11 @@ def _concatenate(spark: SparkSession, parts: str, target: str, header: str) -> N
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported statement back, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
+    # An unquoted empty field is NULL and a quoted one ("") an empty string; the
+    # reader tells them apart only if its NULL marker is not the empty string.
     return (
         spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "emptyValue": ""})
+        .options(**{**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"})
         .option("header", "true")
         .option("multiLine", "true")
         .csv(path)
