@@ -55,9 +55,9 @@ def _plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def statement_plan(spark, sf001):
-    statement = report.expenditure_statement(read_ledgers(spark, sf001), Period("2024-07-01", "2024-09-30"))
-    statement.collect()
-    return _plan(statement)
+    rows = report.statement_rows(read_ledgers(spark, sf001), Period("2024-07-01", "2024-09-30"))
+    rows.collect()
+    return _plan(rows)
 
 
 def test_date_filters_reach_the_scans(statement_plan):

@@ -46,11 +46,15 @@ def test_contains_ignore_case(spark):
 
 
 def test_with_ordinal_matches_row_number(spark):
-    # Skewed groups: one group holds most rows; several partitions.
-    df = spark.range(0, 5000, numPartitions=7).select(
+    # Skewed groups: one group holds most rows; many range partitions, and a
+    # payload column the counting step does not read.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    df = spark.range(0, 50000, numPartitions=7).select(
         F.when(F.col("id") % 10 < 7, F.lit(1)).otherwise(F.col("id") % 5).alias("g"),
         (F.col("id") * 7919 % 1009).alias("v"),
         F.col("id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("payload"),
     )
     got = with_ordinal(df, [F.col("v").desc(), F.col("id").asc()], group=["g"])
     expected = df.withColumn(
@@ -58,8 +62,11 @@ def test_with_ordinal_matches_row_number(spark):
     )
     assert sorted(got.select("id", "ordinal").collect()) == sorted(expected.select("id", "ordinal").collect())
     flat = with_ordinal(df, [F.col("v").asc(), F.col("id").asc()])
-    positions = [r.ordinal for r in flat.collect()]
-    assert positions == list(range(1, 5001))
+    positions = [(r.ordinal, r.v, r.id) for r in flat.orderBy("ordinal").collect()]
+    assert [p[0] for p in positions] == list(range(1, 50001))
+    assert [p[1:] for p in positions] == sorted(p[1:] for p in positions)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
 def test_assign_ids_are_new_and_distinct(spark):
