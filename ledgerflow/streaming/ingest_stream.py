@@ -198,7 +198,8 @@ def upsert_cards_tracked(stored: DataFrame, card_parsed: DataFrame) -> DataFrame
         F.max_by(F.struct(*schemas.CARD_IMPORTED), F.col("delivered_at")).alias("_new"),
         F.max("delivered_at").alias("_batch_delivery"),
     )
-    merged = stored.alias("s").join(latest.alias("n"), list(schemas.CARD_KEY), "full_outer")
+    key = list(schemas.CARD_KEY)
+    updated = stored.alias("s").join(latest.alias("n"), key, "left")
     take_new = F.col("n._batch_delivery").isNotNull() & (
         F.col(f"s.{DELIVERY}").isNull() | (F.col("n._batch_delivery") >= F.col(f"s.{DELIVERY}"))
     )
@@ -211,7 +212,16 @@ def upsert_cards_tracked(stored: DataFrame, card_parsed: DataFrame) -> DataFrame
         else:
             cols.append(F.col(f"s.{f.name}").alias(f.name))
     cols.append(F.when(take_new, F.col("n._batch_delivery")).otherwise(F.col(f"s.{DELIVERY}")).alias(DELIVERY))
-    return merged.select(*cols)
+    inserted = latest.join(stored.select(*key), key, "left_anti").select(
+        *[
+            F.col(f.name) if f.name in schemas.CARD_KEY
+            else F.col(f"_new.{f.name}").alias(f.name) if f.name in schemas.CARD_IMPORTED
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schemas.CARDS.fields
+        ],
+        F.col("_batch_delivery").alias(DELIVERY),
+    )
+    return updated.select(*cols).unionByName(inserted)
 
 
 def _card_batch(initial: DataFrame, output_dir: str):
