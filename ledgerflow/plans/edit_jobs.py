@@ -16,17 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import annotations, entries
 from ledgerflow.plans import defaults
+from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
 from ledgerflow.sources.tables import read_ledgers, read_table
 
 
-def materialize(df: DataFrame, location: str, name: str) -> DataFrame:
-    """Write ``df`` as ``<location>/<name>.parquet`` and return it read back."""
-    path = f"{location}/{name}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # ---------------------------------------------------------------- annotations
 
 
@@ -60,12 +54,20 @@ def run_annotation_requests(spark: SparkSession, tables_dir: str, output_dir: st
     requests = read_table(spark, tables_dir, "annotation_requests")
     judged = materialize(annotations.judge_annotations(requests, ledgers), location, "judged_requests")
     outcomes = annotations.request_outcomes(judged)
-    materialize(outcomes.filter(F.col("outcome") == "rejected"), location, "rejected_requests")
     applied = annotations.apply_annotations(judged, ledgers)
+    written = materialize_all(
+        {
+            "rejected_requests": outcomes.filter(F.col("outcome") == "rejected"),
+            "debit_transactions": applied.debits,
+            "manual_transactions": applied.manual,
+            "credit_card_transactions": applied.cards,
+        },
+        location,
+    )
     new = annotations.AnnotatedLedgers(
-        debits=materialize(applied.debits, location, "debit_transactions"),
-        manual=materialize(applied.manual, location, "manual_transactions"),
-        cards=materialize(applied.cards, location, "credit_card_transactions"),
+        debits=written["debit_transactions"],
+        manual=written["manual_transactions"],
+        cards=written["credit_card_transactions"],
     )
     return outcomes, new, location
 
@@ -157,10 +159,14 @@ def run_entry_requests(
     location = output_dir or new_location(spark, "entry_requests")
     ledgers, judged = _judged_entries(spark, tables_dir, location, today)
     tables = entries.apply_entries(judged, ledgers)
+    new = materialize_all(
+        {"tx_categories": tables.categories, "manual_transactions": tables.manual, "loans": tables.loans},
+        location,
+    )
     written = entries.EnteredTables(
-        categories=materialize(tables.categories, location, "tx_categories"),
-        manual=materialize(tables.manual, location, "manual_transactions"),
-        loans=materialize(tables.loans, location, "loans"),
+        categories=new["tx_categories"],
+        manual=new["manual_transactions"],
+        loans=new["loans"],
         added_manual=tables.added_manual,
         added_loans=tables.added_loans,
         added_categories=tables.added_categories,

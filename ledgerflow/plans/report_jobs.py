@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.functions.dates import Period
 from ledgerflow.operators import monthly, report
 from ledgerflow.plans import defaults
+from ledgerflow.plans.storage import materialize_all
 from ledgerflow.session import new_location
 from ledgerflow.sources import export
 from ledgerflow.sources.tables import read_ledgers, read_table
@@ -175,19 +177,23 @@ def run_expenditure_report(
     totals.write.parquet(f"{location}/category_totals.parquet")
     totals = spark.read.parquet(f"{location}/category_totals.parquet")
 
-    flow = report.total_flow(stored)
-    spent = report.total_expenditure(totals)
-    tree = report.spend_hierarchy(totals)
-    flow.write.parquet(f"{location}/total_flow.parquet")
-    spent.write.parquet(f"{location}/total_expenditure.parquet")
-    tree.write.parquet(f"{location}/spend_hierarchy.parquet")
-    csv_path = export.write_statement_csv(stored, period, location)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        csv_future = pool.submit(export.write_statement_csv, stored, period, location)
+        written = materialize_all(
+            {
+                "total_flow": report.total_flow(stored),
+                "total_expenditure": report.total_expenditure(totals),
+                "spend_hierarchy": report.spend_hierarchy(totals),
+            },
+            location,
+        )
+        csv_path = csv_future.result()
     return ReportOutputs(
         statement=stored,
-        total_flow=spark.read.parquet(f"{location}/total_flow.parquet"),
+        total_flow=written["total_flow"],
         category_totals=totals,
-        total_expenditure=spark.read.parquet(f"{location}/total_expenditure.parquet"),
-        spend_hierarchy=spark.read.parquet(f"{location}/spend_hierarchy.parquet"),
+        total_expenditure=written["total_expenditure"],
+        spend_hierarchy=written["spend_hierarchy"],
         csv_path=csv_path,
         location=location,
     )

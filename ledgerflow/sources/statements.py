@@ -338,15 +338,20 @@ def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFr
     )
 
 
+# Rows of readable files are picked by exploding an array that is NULL for the
+# others, not by a filter: Spark would push such a filter below the parse and
+# evaluate the whole parse a second time inside it.
+
+
 def mt940_entries(files: DataFrame) -> DataFrame:
     """One row per entry of the parsed files, numbered from 1 in file order."""
-    return files.filter("parsed").select(
+    return files.select(
         "file_path",
         "delivered_at",
         "account",
         "reference",
         "currency",
-        F.posexplode("entries").alias("pos", "x"),
+        F.posexplode(F.when(F.col("parsed"), F.col("entries"))).alias("pos", "x"),
     ).select(
         "file_path",
         "delivered_at",
@@ -369,15 +374,16 @@ def mt940_entries(files: DataFrame) -> DataFrame:
 def reconcile(files: DataFrame) -> DataFrame:
     """Per parsed file: entry count, opening, computed and declared closing, ok."""
     computed = F.when(F.col("entries_count") > 0, (F.col("opening") + F.col("_moved")).cast(MONEY_SUM))
-    return files.filter("parsed").select(
-        "file_path",
-        "delivered_at",
+    row = F.struct(
+        F.col("file_path").alias("file_path"),
+        F.col("delivered_at").alias("delivered_at"),
         F.col("entries_count").alias("entries"),
-        "opening",
+        F.col("opening").alias("opening"),
         computed.alias("computed_closing"),
-        "declared_closing",
+        F.col("declared_closing").alias("declared_closing"),
         F.coalesce((F.col("entries_count") > 0) & (computed == F.col("declared_closing")), F.lit(False)).alias("ok"),
     )
+    return files.select(F.inline(F.when(F.col("parsed"), F.array(row))))
 
 
 # ---------------------------------------------------------------- cards
