@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what the report and listing queries return.
+"""SQL for DuckDB that states what the report and listing queries return.
 
 The tests run these statements over the same Parquet tables, registered as
 views under their table names, and compare the results with the Spark jobs.
@@ -37,7 +37,7 @@ def sql_literal(value) -> str:
     return "'" + str(value).replace("'", "''") + "'"
 
 
-def reference_sql(name: str, **params) -> str:
+def duckdb_sql(name: str, **params) -> str:
     """The DuckDB statement for ``name`` with its ``@param@`` tokens filled in."""
     text = _text(name)
     if name in _NEEDS_LEGS:

@@ -1,10 +1,10 @@
-"""Report and listing jobs against the DuckDB reference SQL at sf0.01."""
+"""Report and listing jobs against the DuckDB SQL at sf0.01."""
 
 import pytest
 from compare import assert_same, duck, duck_rows, spark_rows
 
 from ledgerflow import Period
-from ledgerflow.operators.sql import reference_sql
+from ledgerflow.operators.sql import duckdb_sql
 from ledgerflow.plans import defaults, report_jobs, worklist_jobs
 
 PERIOD = defaults.REPORT_PERIOD
@@ -36,26 +36,26 @@ def con(sf001):
 @pytest.mark.parametrize("name", REPORT)
 def test_report_stage(spark, con, sf001, name):
     df = getattr(report_jobs, name)(spark, sf001)
-    assert_same(spark_rows(df), duck_rows(con, reference_sql(name, **PARAMS), df.columns))
+    assert_same(spark_rows(df), duck_rows(con, duckdb_sql(name, **PARAMS), df.columns))
 
 
 @pytest.mark.parametrize("name", LISTINGS)
 def test_listing(spark, con, sf001, name):
     df = getattr(worklist_jobs, name)(spark, sf001)
-    assert_same(spark_rows(df), duck_rows(con, reference_sql(name, **PARAMS), df.columns))
+    assert_same(spark_rows(df), duck_rows(con, duckdb_sql(name, **PARAMS), df.columns))
 
 
 def test_period_filter(spark, con, sf001):
     df = worklist_jobs.period_filter(spark, sf001)
     period = Period.ending(defaults.WORKLIST_END, defaults.WORKLIST_MONTHS)
-    sql = reference_sql("period_filter", start=period.start, end=period.end)
+    sql = duckdb_sql("period_filter", start=period.start, end=period.end)
     assert_same(spark_rows(df), duck_rows(con, sql, df.columns))
 
 
 @pytest.mark.parametrize("name", ["monthly_statements", "monthly_category_totals", "monthly_totals"])
 def test_monthly(spark, con, sf001, name):
     df = getattr(report_jobs, name)(spark, sf001, months=("2023-11", "2024-10"))
-    sql = reference_sql(name, **PARAMS, first_month="2023-11-01", last_month="2024-10-01")
+    sql = duckdb_sql(name, **PARAMS, first_month="2023-11-01", last_month="2024-10-01")
     assert_same(spark_rows(df), duck_rows(con, sql, df.columns))
 
 
