@@ -29,6 +29,87 @@ _NEEDS_LEGS = {
 _NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_totals"}
 
 
+# Queries stated by a shared template with fixed parameters.
+_TEMPLATES = {
+    "set_category": (
+        "set_field",
+        {
+            "field": "tx_category",
+            "column": "tx_category",
+            "value": "category_id",
+            "valid": "category_id IS NOT NULL AND EXISTS (SELECT 1 FROM tx_categories k WHERE k.id = category_id)",
+        },
+    ),
+    "set_remarks": ("set_field", {"field": "remarks", "column": "remarks", "value": "text_value", "valid": "true"}),
+    "set_recurrence": (
+        "set_field",
+        {
+            "field": "recurrence",
+            "column": "recurrence",
+            "value": "text_value",
+            "valid": "text_value IS NULL OR text_value IN ('Monthly', 'Yearly')",
+        },
+    ),
+    "delete_categories": (
+        "delete_rows",
+        {"table": "tx_categories", "action": "delete_category", "request_col": "category_id"},
+    ),
+    "delete_manual": (
+        "delete_rows",
+        {"table": "manual_transactions", "action": "delete_manual", "request_col": "manual_id"},
+    ),
+    "delete_loans": ("delete_rows", {"table": "loans", "action": "delete_loan", "request_col": "loan_id"}),
+    "link_loans_debit": (
+        "link_loans",
+        {
+            "kind": "loan_debit",
+            "loan_cols": "debit_tx_reference",
+            "target_select": "id AS debit_id, tx_date AS target_date, true AS usable FROM debit_transactions",
+            "target_cols": "{'a': debit_id}",
+            "target_any": "any_value(debit_id) AS debit_id",
+            "target_join": "t.debit_id = r.debit_id",
+            "update_cols": "a.debit_id AS debit_tx_reference",
+            "final_cols": "CASE WHEN u.loan_id IS NOT NULL THEN u.debit_tx_reference "
+            "ELSE l.debit_tx_reference END AS debit_tx_reference",
+        },
+    ),
+    "link_loans_manual": (
+        "link_loans",
+        {
+            "kind": "loan_manual",
+            "loan_cols": "manual_tx_reference",
+            "target_select": "id AS manual_id, tx_date AS target_date, true AS usable FROM manual_transactions",
+            "target_cols": "{'a': manual_id}",
+            "target_any": "any_value(manual_id) AS manual_id",
+            "target_join": "t.manual_id = r.manual_id",
+            "update_cols": "a.manual_id AS manual_tx_reference",
+            "final_cols": "CASE WHEN u.loan_id IS NOT NULL THEN u.manual_tx_reference "
+            "ELSE l.manual_tx_reference END AS manual_tx_reference",
+        },
+    ),
+    "link_loans_card": (
+        "link_loans",
+        {
+            "kind": "loan_card",
+            "loan_cols": "the card reference",
+            "target_select": "statement_file_name, statement_id_in_file, tx_date AS target_date, "
+            "direct_debit_link IS NULL AS usable FROM credit_card_transactions",
+            "target_cols": "{'f': statement_file_name, 'p': statement_id_in_file}",
+            "target_any": "any_value(statement_file_name) AS statement_file_name, "
+            "any_value(statement_id_in_file) AS statement_id_in_file",
+            "target_join": "t.statement_file_name = r.statement_file_name "
+            "AND t.statement_id_in_file = r.statement_id_in_file",
+            "update_cols": "a.statement_file_name AS credit_tx_stmt_file_ref, "
+            "a.statement_id_in_file AS credit_tx_stmt_id_ref",
+            "final_cols": "CASE WHEN u.loan_id IS NOT NULL THEN u.credit_tx_stmt_file_ref "
+            "ELSE l.credit_tx_stmt_file_ref END AS credit_tx_stmt_file_ref, "
+            "CASE WHEN u.loan_id IS NOT NULL THEN u.credit_tx_stmt_id_ref "
+            "ELSE l.credit_tx_stmt_id_ref END AS credit_tx_stmt_id_ref",
+        },
+    ),
+}
+
+
 def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -39,7 +120,13 @@ def sql_literal(value) -> str:
 
 def duckdb_sql(name: str, **params) -> str:
     """The DuckDB statement for ``name`` with its ``@param@`` tokens filled in."""
-    text = _text(name)
+    if name in _TEMPLATES:
+        template, fixed = _TEMPLATES[name]
+        text = _text(template)
+        for key, value in fixed.items():
+            text = text.replace(f"@{key}@", str(value))
+    else:
+        text = _text(name)
     if name in _NEEDS_LEGS:
         text = _text("statement_legs") + "\n" + text
     elif name in _NEEDS_MONTHLY:
@@ -49,9 +136,14 @@ def duckdb_sql(name: str, **params) -> str:
     return text
 
 
+_PARTS = ("statement_legs.sql", "monthly_legs.sql", "set_field.sql", "delete_rows.sql", "link_loans.sql")
+
+
 def available() -> list[str]:
-    return sorted(
+    """Every query name that has a DuckDB statement."""
+    files = {
         p.name[:-4]
         for p in resources.files(__package__).iterdir()
-        if p.name.endswith(".sql") and p.name not in ("statement_legs.sql", "monthly_legs.sql")
-    )
+        if p.name.endswith(".sql") and p.name not in _PARTS
+    }
+    return sorted(files | set(_TEMPLATES))

@@ -5,7 +5,7 @@ from compare import assert_same, duck, duck_rows, spark_rows
 
 from ledgerflow import Period
 from ledgerflow.operators.sql import duckdb_sql
-from ledgerflow.plans import defaults, report_jobs, worklist_jobs
+from ledgerflow.plans import defaults, edit_jobs, ingest_jobs, link_jobs, report_jobs, worklist_jobs
 
 PERIOD = defaults.REPORT_PERIOD
 PARAMS = {
@@ -66,3 +66,24 @@ def test_monthly_equals_single_months(spark, sf001):
         one = report_jobs.expenditure_statement(spark, sf001, period=Period.month(first))
         part = monthly.filter(monthly.month == first).drop("month")
         assert_same(spark_rows(part), spark_rows(one))
+
+
+EDITS_AND_LINKS = [
+    (edit_jobs, "set_category"),
+    (edit_jobs, "set_remarks"),
+    (edit_jobs, "set_recurrence"),
+    (edit_jobs, "delete_categories"),
+    (edit_jobs, "delete_manual"),
+    (edit_jobs, "delete_loans"),
+    (link_jobs, "link_card_repayments"),
+    (link_jobs, "link_loans_debit"),
+    (link_jobs, "link_loans_manual"),
+    (link_jobs, "link_loans_card"),
+    (ingest_jobs, "statement_scan"),
+]
+
+
+@pytest.mark.parametrize("module,name", EDITS_AND_LINKS, ids=[n for _, n in EDITS_AND_LINKS])
+def test_edit_link_and_scan(spark, con, sf001, module, name):
+    df = getattr(module, name)(spark, sf001)
+    assert_same(spark_rows(df), duck_rows(con, duckdb_sql(name), df.columns))
