@@ -29,6 +29,9 @@ _NEEDS_LEGS = {
 _NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_totals"}
 
 
+# Queries that read the parsed card records defined in card_records.sql.
+_NEEDS_CARDS = {"parse_card_records", "card_upsert_changes", "ingest_card_statements"}
+
 # Queries stated by a shared template with fixed parameters.
 _TEMPLATES = {
     "set_category": (
@@ -131,12 +134,21 @@ def duckdb_sql(name: str, **params) -> str:
         text = _text("statement_legs") + "\n" + text
     elif name in _NEEDS_MONTHLY:
         text = _text("monthly_legs") + "\n" + text
+    elif name in _NEEDS_CARDS:
+        text = _text("card_records") + "\n" + text
     for key, value in params.items():
         text = text.replace(f"@{key}@", str(value))
     return text
 
 
-_PARTS = ("statement_legs.sql", "monthly_legs.sql", "set_field.sql", "delete_rows.sql", "link_loans.sql")
+_PARTS = (
+    "statement_legs.sql",
+    "monthly_legs.sql",
+    "card_records.sql",
+    "set_field.sql",
+    "delete_rows.sql",
+    "link_loans.sql",
+)
 
 
 def available() -> list[str]:

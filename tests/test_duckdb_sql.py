@@ -80,6 +80,10 @@ EDITS_AND_LINKS = [
     (link_jobs, "link_loans_manual"),
     (link_jobs, "link_loans_card"),
     (ingest_jobs, "statement_scan"),
+    (ingest_jobs, "parse_tab_statements"),
+    (ingest_jobs, "parse_card_records"),
+    (ingest_jobs, "card_upsert_changes"),
+    (ingest_jobs, "ingest_card_statements"),
 ]
 
 
