@@ -229,3 +229,25 @@ def test_new_debit_rows_add_nothing_on_replay(spark, sf001, scratch):
     assert added == ingest.new_debit_rows(batch, stored).count() > 0
     assert ingest.new_debit_rows(batch, once).count() == 0
     assert once.select("id").distinct().count() == once.count()
+
+
+def test_mt940_odd_layouts(spark):
+    # Made-up statements: a debit opening balance, an entry without :86:, an
+    # entry date without the optional entry part, whole-euro amounts, and a
+    # :61: amount with three decimals (unreadable).
+    files = landing(
+        spark,
+        [
+            ("in/d.sta", T0, ":20:R9\n:25:NL00Z\n:28C:2\n:60F:D240301EUR10,00\n"
+                             ":61:240302D5,NTRF\n:61:2403040305C20,5NTRF//B1\n:86:\n:62F:C240305EUR5,50\n"),
+            ("in/x.sta", T0, ":20:R9\n:25:NL00Z\n:60F:C240301EUR10,00\n:61:2403020302D5,005NTRF\n:86:a\n:62F:C240302EUR5,00\n"),
+        ],
+    )
+    parsed = statements.mt940_files_parsed(files)
+    entries = statements.mt940_entries(parsed).orderBy("entry_no").collect()
+    assert [(r.tx_date, r.tx_amount, r.start_balance, r.end_balance, r.description) for r in entries] == [
+        (day("2024-03-02"), D("-5.00"), D("-10.00"), D("-15.00"), None),
+        (day("2024-03-05"), D("20.50"), D("-15.00"), D("5.50"), None),
+    ]
+    rec = {r.file_path: r.ok for r in statements.reconcile(parsed).collect()}
+    assert rec == {"in/d.sta": True}
