@@ -26,7 +26,7 @@ _NEEDS_LEGS = {
 
 
 # Queries that read the monthly legs defined in monthly_legs.sql.
-_NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_totals"}
+_NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_totals", "category_coverage"}
 
 
 # Queries that read the parsed card records defined in card_records.sql.

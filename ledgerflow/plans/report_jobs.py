@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import Period
-from ledgerflow.operators import monthly, report
+from ledgerflow.operators import monthly, progress, report
 from ledgerflow.plans import defaults
 from ledgerflow.plans.storage import materialize_all
 from ledgerflow.session import new_location
@@ -258,3 +258,15 @@ def monthly_totals(
 ) -> DataFrame:
     rows = monthly.monthly_statement_rows(read_ledgers(spark, tables_dir), *months, lookback_months, excluded)
     return monthly.monthly_totals(spark, monthly.monthly_category_totals(rows), *months)
+
+
+def category_coverage(
+    spark: SparkSession,
+    tables_dir: str,
+    months: tuple[str | dt.date, str | dt.date] = defaults.BACKFILL,
+    lookback_months: int = report.DEFAULT_LOOKBACK_MONTHS,
+    excluded: Excluded = report.DEFAULT_EXCLUDED,
+) -> DataFrame:
+    """Per month, the spending in the statement and the part still uncategorised."""
+    rows = monthly.monthly_statement_rows(read_ledgers(spark, tables_dir), *months, lookback_months, excluded)
+    return progress.category_coverage(spark, rows, *months)

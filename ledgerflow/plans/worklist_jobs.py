@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.functions.dates import Period, period_filter as _period_filter
-from ledgerflow.operators import worklists
+from ledgerflow.operators import progress, worklists
 from ledgerflow.plans import defaults
 from ledgerflow.sources.tables import read_table
 
@@ -83,3 +83,12 @@ def list_manual(spark: SparkSession, tables_dir: str, period: Period = defaults.
 
 def list_corrections(spark: SparkSession, tables_dir: str, period: Period = defaults.REPORT_PERIOD) -> DataFrame:
     return worklists.list_corrections(read_table(spark, tables_dir, "manual_transactions"), period)
+
+
+def repayment_backlog(
+    spark: SparkSession,
+    tables_dir: str,
+    months: tuple[str | dt.date, str | dt.date] = defaults.BACKFILL,
+) -> DataFrame:
+    """Per month, card repayment rows and how many still wait for their debit link."""
+    return progress.repayment_backlog(spark, read_table(spark, tables_dir, "credit_card_transactions"), *months)

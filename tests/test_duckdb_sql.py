@@ -91,3 +91,10 @@ EDITS_AND_LINKS = [
 def test_edit_link_and_scan(spark, con, sf001, module, name):
     df = getattr(module, name)(spark, sf001)
     assert_same(spark_rows(df), duck_rows(con, duckdb_sql(name), df.columns))
+
+
+@pytest.mark.parametrize("module,name", [(worklist_jobs, "repayment_backlog"), (report_jobs, "category_coverage")])
+def test_progress(spark, con, sf001, module, name):
+    df = getattr(module, name)(spark, sf001, months=("2023-11", "2024-12"))
+    sql = duckdb_sql(name, **PARAMS, first_month="2023-11-01", last_month="2024-12-01")
+    assert_same(spark_rows(df), duck_rows(con, sql, df.columns))
