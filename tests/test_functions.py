@@ -69,11 +69,14 @@ def test_with_ordinal_matches_row_number(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "4")
 
 
-def test_assign_ids_are_new_and_distinct(spark):
+def test_assign_ids_are_new_distinct_and_stable(spark):
     existing = spark.createDataFrame([(5,), (900,), (42,)], "id long")
-    new = spark.range(0, 300, numPartitions=5).select(F.col("id").alias("request_id"))
-    ids = [r.id for r in assign_ids(new, existing, [F.col("request_id").asc()]).collect()]
-    assert len(set(ids)) == 300 and min(ids) > 900
+    new = spark.range(0, 3000, numPartitions=5).select(F.col("id").alias("request_id"))
+    first = {r.request_id: r.id for r in assign_ids(new, existing, ["request_id"], buckets=7).collect()}
+    assert len(set(first.values())) == 3000 and min(first.values()) == 901 and max(first.values()) == 3900
+    # Another partitioning of the same rows gives the same ids.
+    again = assign_ids(new.repartition(11), existing, ["request_id"], buckets=7).collect()
+    assert {r.request_id: r.id for r in again} == first
 
 
 def test_month_helpers():
