@@ -251,3 +251,85 @@ def test_mt940_odd_layouts(spark):
     ]
     rec = {r.file_path: r.ok for r in statements.reconcile(parsed).collect()}
     assert rec == {"in/d.sta": True}
+
+
+TAG = re.compile(r"^:([0-9]{2}[A-Z]?):")
+ENTRY = re.compile(r"^([0-9]{6})([0-9]{4})?(R?[CD])([A-Z]?)([0-9]+),([0-9]{0,2})(?![0-9])")
+BALANCE = re.compile(r"^([CD])([0-9]{6})([A-Z]{3})([0-9]+),([0-9]{0,2})$")
+
+
+def _money(mark, whole, cents):
+    value = Decimal(f"{whole}.{cents.ljust(2, '0')}")
+    return -value if mark.endswith("D") else value
+
+
+def _nearest(value_date, mmdd):
+    best = None
+    for year in (value_date.year, value_date.year - 1, value_date.year + 1):
+        try:
+            cand = dt.date(year, int(mmdd[:2]), int(mmdd[2:]))
+        except ValueError:
+            continue
+        if best is None or abs((cand - value_date).days) < abs((best - value_date).days):
+            best = cand
+    return best
+
+
+def python_mt940(path, content):
+    """Entries and balances of one statement, or None when it does not parse."""
+    blocks = re.split(r"\n(?=:[0-9]{2}[A-Z]?:)", content.replace("\r\n", "\n"))
+    tags = []
+    for block in blocks:
+        m = TAG.match(block)
+        tags.append((m.group(1) if m else "", re.sub(r"\n+$", "", TAG.sub("", block, count=1))))
+    first = {}
+    for tag, value in tags:
+        first.setdefault(tag, value)
+    opening = BALANCE.match(first.get("60F", "") or "")
+    closing = BALANCE.match(first.get("62F", "") or "")
+    if "20" not in first or "25" not in first or not opening or not closing:
+        return None
+    start = _money(opening.group(1), opening.group(4), opening.group(5))
+    entries = []
+    for i, (tag, value) in enumerate(tags):
+        if tag != "61":
+            continue
+        m = ENTRY.match(value.split("\n")[0])
+        if not m:
+            return None
+        try:
+            value_date = dt.datetime.strptime(m.group(1), "%y%m%d").date()
+        except ValueError:
+            return None
+        tx_date = _nearest(value_date, m.group(2)) if m.group(2) else value_date
+        if tx_date is None:
+            return None
+        details = tags[i + 1][1] if i + 1 < len(tags) and tags[i + 1][0] == "86" else None
+        entries.append((value_date, tx_date, _money(m.group(3), m.group(5), m.group(6)), details or None))
+    return first, start, _money(closing.group(1), closing.group(4), closing.group(5)), entries
+
+
+def test_mt940_matches_python(spark, sf001):
+    from compare import normal
+
+    files = read_table(spark, sf001, "mt940_files").collect()
+    expected_entries, expected_balances, expected_status = [], [], []
+    for row in files:
+        if not re.match(r"^.*\.sta$", row.file_path.rsplit("/", 1)[-1]):
+            continue
+        parsed = python_mt940(row.file_path, row.content)
+        if parsed is None:
+            continue
+        first, balance, closing, entries = parsed
+        opening = balance
+        account = f"{first['25']}:{first['20']}"
+        for n, (value_date, tx_date, amount, details) in enumerate(entries, start=1):
+            expected_entries.append((row.file_path, n, account, first["60F"][7:10], value_date, tx_date, amount, details))
+            expected_balances.append((row.file_path, n, amount, balance, balance + amount))
+            balance += amount
+        computed = balance if entries else None
+        expected_status.append((row.file_path, len(entries), opening, computed, closing, bool(entries) and computed == closing))
+    as_rows = lambda rows: [tuple(normal(v) for v in r) for r in rows]
+    assert_same(spark_rows(ingest_jobs.parse_mt940_statements(spark, sf001)), as_rows(expected_entries))
+    assert_same(spark_rows(ingest_jobs.mt940_running_balance(spark, sf001)), as_rows(expected_balances))
+    assert_same(spark_rows(ingest_jobs.reconcile_statements(spark, sf001)), as_rows(expected_status))
