@@ -25,7 +25,6 @@ from ledgerflow.functions.text import array_text
 from ledgerflow.schemas import MONEY, MONEY_SUM
 from ledgerflow.sources.tables import Ledgers
 
-LEG_COLUMNS = ["source", "id", "tx_amount", "tx_category_id", "remarks", "description", "tx_date"]
 STATEMENT_COLUMNS = [
     "tx_amount",
     "source",

@@ -117,10 +117,6 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def sql_literal(value) -> str:
-    return "'" + str(value).replace("'", "''") + "'"
-
-
 def duckdb_sql(name: str, **params) -> str:
     """The DuckDB statement for ``name`` with its ``@param@`` tokens filled in."""
     if name in _TEMPLATES:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -73,12 +72,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, job: str) -> str:
     """A fresh, never used location below the shared folder for one job run."""
     return f"{shared_dir(spark)}/ledgerflow/{job}/{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
