@@ -32,6 +32,9 @@ _NEEDS_MONTHLY = {"monthly_statements", "monthly_category_totals", "monthly_tota
 # Queries that read the parsed card records defined in card_records.sql.
 _NEEDS_CARDS = {"parse_card_records", "card_upsert_changes", "ingest_card_statements"}
 
+# Queries that read the MT940 entries defined in mt940_entries.sql.
+_NEEDS_MT940 = {"parse_mt940_statements", "mt940_running_balance", "reconcile_statements"}
+
 # Queries stated by a shared template with fixed parameters.
 _TEMPLATES = {
     "set_category": (
@@ -132,6 +135,8 @@ def duckdb_sql(name: str, **params) -> str:
         text = _text("monthly_legs") + "\n" + text
     elif name in _NEEDS_CARDS:
         text = _text("card_records") + "\n" + text
+    elif name in _NEEDS_MT940:
+        text = _text("mt940_entries") + "\n" + text
     for key, value in params.items():
         text = text.replace(f"@{key}@", str(value))
     return text
@@ -141,6 +146,7 @@ _PARTS = (
     "statement_legs.sql",
     "monthly_legs.sql",
     "card_records.sql",
+    "mt940_entries.sql",
     "set_field.sql",
     "delete_rows.sql",
     "link_loans.sql",

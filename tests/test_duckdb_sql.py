@@ -84,6 +84,9 @@ EDITS_AND_LINKS = [
     (ingest_jobs, "parse_card_records"),
     (ingest_jobs, "card_upsert_changes"),
     (ingest_jobs, "ingest_card_statements"),
+    (ingest_jobs, "parse_mt940_statements"),
+    (ingest_jobs, "mt940_running_balance"),
+    (ingest_jobs, "reconcile_statements"),
 ]
 
 
