@@ -28,7 +28,7 @@ def stream_ingest_debits(spark: SparkSession, tables_dir: str, output_dir: str |
         available_now=True,
     )
     query.awaitTermination()
-    return stream.read_latest(spark, f"{location}/tables", stream.DEBITS_TABLE, initial)
+    return stream.debit_table(spark, f"{location}/tables", initial)
 
 
 def stream_ingest_cards(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

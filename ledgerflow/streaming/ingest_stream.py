@@ -6,17 +6,21 @@ refused). Each micro-batch applies the batch loading rules to the items it
 received, against the table left by the previous batch:
 
 * the debit stream reads TAB and MT940 landing files together, so one query
-  is the only writer of the debit table;
-* the card stream upserts card deliveries; it keeps, per key, the delivery
-  time of the import it holds, so a delivery older than one already applied in
-  an earlier batch does not overwrite it.
-
-Every batch writes its complete table to ``<output>/epoch=<n>/attempt=<id>``.
-A batch reads the newest *complete* epoch before its own, so a replayed batch
-(after a crash between the write and the checkpoint commit) recomputes the same
-table into a new attempt folder; nothing is overwritten or deleted. The
-checkpoint records which landing files were consumed, so a restart neither
-skips a file nor reads one twice.
+  is the only writer of the debit table. Debits are only ever appended, so a
+  batch writes just the rows it adds; the table is the stored rows plus the
+  additions of every committed batch, and no batch rewrites the table;
+* the card stream upserts card deliveries. A batch writes only the rows of
+  the keys it touches, tagged with its epoch; the table is, per key, the row
+  of the latest epoch holding it, else the stored row. Each row keeps the
+  delivery time of its import, so a delivery older than one already applied
+  in an earlier batch does not overwrite it.
+
+Every batch writes to ``<output>/epoch=<n>/attempt=<id>`` and reads only
+*complete* epochs before its own, so a replayed batch (after a crash between
+the write and the checkpoint commit) recomputes the same result into a new
+attempt folder; readers take one complete attempt per epoch, and nothing is
+overwritten or deleted. The checkpoint records which landing files were
+consumed, so a restart neither skips a file nor reads one twice.
 """
 
 from __future__ import annotations
@@ -33,8 +37,8 @@ from ledgerflow import schemas
 from ledgerflow.operators import ingest
 from ledgerflow.sources import statements
 
-DEBITS_TABLE = "debit_transactions"
-CARDS_TABLE = "credit_card_transactions"
+ADDED_DEBITS = "added_debits"
+CARD_CHANGES = "card_changes"
 STATUS_TABLE = "file_status"
 _EPOCH = re.compile(r"^epoch=(\d+)$")
 
@@ -74,31 +78,23 @@ def _complete_attempt(spark: SparkSession, epoch_dir: str, table: str) -> str |
     return None
 
 
-def latest_complete(spark: SparkSession, output_dir: str, table: str, before: int | None = None) -> str | None:
-    """Folder of the newest complete epoch (below ``before``) holding ``table``."""
+def complete_attempts(spark: SparkSession, output_dir: str, table: str, before: int | None = None) -> list[str]:
+    """One complete attempt folder per epoch (below ``before``) holding ``table``,
+    oldest epoch first."""
     fs, path = _fs(spark, output_dir)
     if not fs.exists(path):
-        return None
+        return []
     epochs = []
     for status in fs.listStatus(path):
         match = _EPOCH.match(str(status.getPath().getName()))
         if match and (before is None or int(match.group(1)) < before):
             epochs.append((int(match.group(1)), str(status.getPath().toString())))
-    for _, epoch_dir in sorted(epochs, reverse=True):
+    attempts = []
+    for _, epoch_dir in sorted(epochs):
         attempt = _complete_attempt(spark, epoch_dir, table)
         if attempt is not None:
-            return attempt
-    return None
-
-
-def read_latest(spark: SparkSession, output_dir: str, table: str, initial: DataFrame | None = None) -> DataFrame:
-    """The newest complete table written by a stream, or ``initial`` before the first batch."""
-    attempt = latest_complete(spark, output_dir, table)
-    if attempt is None:
-        if initial is None:
-            raise FileNotFoundError(f"no complete {table} below {output_dir}")
-        return initial
-    return spark.read.parquet(f"{attempt}/{table}.parquet")
+            attempts.append(attempt)
+    return attempts
 
 
 def read_status(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -130,12 +126,23 @@ def _write(df: DataFrame, attempt: str, table: str) -> DataFrame:
 # ---------------------------------------------------------------- debit stream
 
 
+def debit_table(
+    spark: SparkSession, output_dir: str, initial: DataFrame, before: int | None = None
+) -> DataFrame:
+    """The debit table as the stream has built it: the stored rows plus the
+    additions of every complete epoch (below ``before``)."""
+    table = initial.select(*schemas.DEBITS.fieldNames())
+    paths = [f"{a}/{ADDED_DEBITS}.parquet" for a in complete_attempts(spark, output_dir, ADDED_DEBITS, before)]
+    if paths:
+        table = table.unionByName(spark.read.schema(schemas.DEBITS).parquet(*paths))
+    return table
+
+
 def _debit_batch(initial: DataFrame, output_dir: str):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         attempt = _attempt_dir(output_dir, epoch)
-        previous = latest_complete(spark, output_dir, DEBITS_TABLE, before=epoch)
-        stored = spark.read.parquet(f"{previous}/{DEBITS_TABLE}.parquet") if previous else initial
+        stored = debit_table(spark, output_dir, initial, before=epoch)
         landing = _write(batch, attempt, "landing")
         tab = _write(
             statements.tab_files_parsed(landing.filter(F.col("format") == "tab").drop("format")),
@@ -150,7 +157,7 @@ def _debit_batch(initial: DataFrame, output_dir: str):
         rows = _write(
             ingest.tab_debit_rows(tab).unionByName(ingest.mt940_debit_rows(mt940)), attempt, "debit_batch"
         )
-        _write(ingest.append_debits(stored, rows), attempt, DEBITS_TABLE)
+        _write(ingest.added_debits(stored, rows), attempt, ADDED_DEBITS)
         no_cards = statements.card_deliveries_parsed(spark.createDataFrame([], schemas.CARD_STATEMENT_RECORDS))
         _write(ingest.statement_file_status(tab, mt940, no_cards), attempt, STATUS_TABLE)
 
@@ -224,15 +231,40 @@ def upsert_cards_tracked(stored: DataFrame, card_parsed: DataFrame) -> DataFrame
     return updated.select(*cols).unionByName(inserted)
 
 
+_EPOCH_COL = "_epoch"
+
+
+def card_table(spark: SparkSession, output_dir: str, initial: DataFrame, before: int | None = None) -> DataFrame:
+    """The card table as the stream has built it (with the delivery time of
+    each row's import): per key the row of the latest complete epoch holding
+    it (below ``before``), else the stored row."""
+    base = initial if DELIVERY in initial.columns else initial.withColumn(DELIVERY, F.lit(None).cast("timestamp"))
+    base = base.select(*schemas.CARDS.fieldNames(), DELIVERY)
+    paths = [f"{a}/{CARD_CHANGES}.parquet" for a in complete_attempts(spark, output_dir, CARD_CHANGES, before)]
+    if not paths:
+        return base
+    key = list(schemas.CARD_KEY)
+    changes = spark.read.parquet(*paths)
+    latest = changes.groupBy(*key).agg(
+        F.max_by(F.struct(*[c for c in base.columns if c not in key]), F.col(_EPOCH_COL)).alias("_row")
+    ).select(*key, "_row.*")
+    return latest.unionByName(base.join(latest.select(*key), key, "left_anti"))
+
+
 def _card_batch(initial: DataFrame, output_dir: str):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         attempt = _attempt_dir(output_dir, epoch)
-        previous = latest_complete(spark, output_dir, CARDS_TABLE, before=epoch)
-        stored = spark.read.parquet(f"{previous}/{CARDS_TABLE}.parquet") if previous else initial
         landing = _write(batch, attempt, "landing")
         parsed = _write(statements.card_deliveries_parsed(landing), attempt, "parsed_cards")
-        _write(upsert_cards_tracked(stored, parsed), attempt, CARDS_TABLE)
+        # Only the current rows of the keys this batch touches are needed.
+        key = list(schemas.CARD_KEY)
+        touched = ingest.card_batch_rows(parsed).select(*key)
+        current = card_table(spark, output_dir, initial, before=epoch).join(
+            touched.dropDuplicates(), key, "left_semi"
+        )
+        changed = upsert_cards_tracked(current, parsed).withColumn(_EPOCH_COL, F.lit(epoch))
+        _write(changed, attempt, CARD_CHANGES)
         empty = spark.createDataFrame([], schemas.TAB_FILES)
         _write(
             ingest.statement_file_status(
@@ -266,5 +298,4 @@ def start_card_stream(
 
 def final_cards(spark: SparkSession, output_dir: str, initial: DataFrame) -> DataFrame:
     """The card table as the stream left it, without its delivery bookkeeping."""
-    table = read_latest(spark, output_dir, CARDS_TABLE, initial)
-    return table.drop(DELIVERY) if DELIVERY in table.columns else table
+    return card_table(spark, output_dir, initial).drop(DELIVERY)
