@@ -11,13 +11,19 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
+from ledgerflow.schemas import WRITE_ORDER
+
 MAX_CONCURRENT_WRITES = 8
 
 
 def materialize(df: DataFrame, location: str, name: str) -> DataFrame:
-    """Write ``df`` as ``<location>/<name>.parquet`` and return it read back."""
+    """Write ``df`` as ``<location>/<name>.parquet`` and return it read back.
+
+    Ledger tables are sorted by date within each output file (no shuffle).
+    """
     path = f"{location}/{name}.parquet"
-    df.write.parquet(path)
+    order = [c for c in WRITE_ORDER.get(name, ()) if c in df.columns]
+    (df.sortWithinPartitions(*order) if order else df).write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

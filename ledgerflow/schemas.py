@@ -110,6 +110,15 @@ TABLES = {
     "link_requests": LINK_REQUESTS,
 }
 
+# Ledger tables are written with rows sorted by date inside each file, so the
+# Parquet row-group statistics let the period filters skip row groups.
+WRITE_ORDER = {
+    "debit_transactions": ("tx_date",),
+    "credit_card_transactions": ("tx_date",),
+    "manual_transactions": ("tx_date",),
+    "loans": ("tx_date",),
+}
+
 LEDGER_TABLES = (
     "tx_categories",
     "debit_transactions",

@@ -22,10 +22,12 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexist
     """Write ``df`` as ``<folder>/<name>.parquet``; refuses to overwrite by default.
 
     Parquet has no in-place update, so every edit writes its result to a new
-    folder and readers switch to it.
+    folder and readers switch to it. Ledger tables are sorted by date within
+    each file so that date filters skip row groups.
     """
     path = table_path(folder, name)
-    df.write.mode(mode).parquet(path)
+    order = [c for c in schemas.WRITE_ORDER.get(name, ()) if c in df.columns]
+    (df.sortWithinPartitions(*order) if order else df).write.mode(mode).parquet(path)
     return path
 
 
