@@ -2,6 +2,7 @@
 parser over the sf0.01 landing tables."""
 
 import datetime as dt
+import os
 import re
 from decimal import Decimal
 
@@ -333,3 +334,25 @@ def test_mt940_matches_python(spark, sf001):
     assert_same(spark_rows(ingest_jobs.parse_mt940_statements(spark, sf001)), as_rows(expected_entries))
     assert_same(spark_rows(ingest_jobs.mt940_running_balance(spark, sf001)), as_rows(expected_balances))
     assert_same(spark_rows(ingest_jobs.reconcile_statements(spark, sf001)), as_rows(expected_status))
+
+
+def test_raw_statement_files(spark, scratch):
+    from ledgerflow.sources.landing import read_statement_files
+
+    # Made-up raw statement files in two delivery folders, plus a leftover.
+    for folder, name, text in [
+        ("2024-03-05", "a.TAB", GOOD_TAB),
+        ("2024-03-06", "b.TAB", BAD_TAB),
+        ("2024-03-06", "a.TAB.success", GOOD_TAB),
+        ("2024-03-07", "s.sta", MT940),
+    ]:
+        path = f"{scratch}/landing/{folder}"
+        os.makedirs(path, exist_ok=True)
+        with open(f"{path}/{name}", "w", encoding="utf-8", newline="") as handle:
+            handle.write(text)
+    tab = read_statement_files(spark, f"{scratch}/landing", "*.TAB")
+    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in tab.collect()) == ["a.TAB", "b.TAB"]
+    parsed = {r.file_path.rsplit("/", 1)[-1]: (r.entries, r.file_ok) for r in statements.tab_files_parsed(tab).collect()}
+    assert parsed == {"a.TAB": (3, True), "b.TAB": (2, False)}
+    sta = read_statement_files(spark, f"{scratch}/landing", "*.sta")
+    assert [r.ok for r in statements.reconcile(statements.mt940_files_parsed(sta)).collect()] == [True]
