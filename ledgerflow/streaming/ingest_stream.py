@@ -45,17 +45,33 @@ _EPOCH = re.compile(r"^epoch=(\d+)$")
 
 @dataclass(frozen=True)
 class LandingSource:
-    """A folder of landing Parquet files and the file-name pattern to pick up."""
+    """A landing folder and the file-name pattern to pick up.
+
+    By default the folder holds Parquet files of landing rows. With ``raw``
+    it holds the statement files themselves (read whole, one row per file,
+    with the file's path and modification time), or, for cards, JSON lines of
+    extracted records; sub-folders such as one per delivery are searched too.
+    """
 
     directory: str
     file_glob: str
+    raw: bool = False
 
 
 def _read_stream(spark: SparkSession, source: LandingSource, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", source.file_glob)
+    reader = spark.readStream.option("pathGlobFilter", source.file_glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source.directory)
+    if not source.raw:
+        return reader.schema(schema).parquet(source.directory)
+    reader = reader.option("recursiveFileLookup", "true")
+    if schema is schemas.CARD_STATEMENT_RECORDS:
+        return reader.schema(schema).json(source.directory)
+    return reader.text(source.directory, wholetext=True).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("content"),
+    )
 
 
 # ---------------------------------------------------------------- versioned output
