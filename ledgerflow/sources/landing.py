@@ -9,12 +9,18 @@ from PDF statements are read as JSON lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
 
 
+def file_path() -> Column:
+    """The path of the row's file. Spark records it percent-encoded; it is
+    decoded here, with a literal ``+`` kept as it is."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def read_statement_files(spark: SparkSession, directory: str, file_glob: str) -> DataFrame:
     """Every file under ``directory`` (recursively) whose name matches ``file_glob``,
     as ``file_path``, ``delivered_at`` (modification time) and ``content``."""
@@ -24,7 +30,7 @@ def read_statement_files(spark: SparkSession, directory: str, file_glob: str) ->
         .text(directory, wholetext=True)
     )
     return files.select(
-        F.col("_metadata.file_path").alias("file_path"),
+        file_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("content"),
     )

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow import schemas
 from ledgerflow.operators import ingest
-from ledgerflow.sources import statements
+from ledgerflow.sources import landing, statements
 
 ADDED_DEBITS = "added_debits"
 CARD_CHANGES = "card_changes"
@@ -68,7 +68,7 @@ def _read_stream(spark: SparkSession, source: LandingSource, schema, max_files:
     if schema is schemas.CARD_STATEMENT_RECORDS:
         return reader.schema(schema).json(source.directory)
     return reader.text(source.directory, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
+        landing.file_path().alias("file_path"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
         F.col("value").alias("content"),
     )
@@ -159,14 +159,14 @@ def _debit_batch(initial: DataFrame, output_dir: str):
         spark = batch.sparkSession
         attempt = _attempt_dir(output_dir, epoch)
         stored = debit_table(spark, output_dir, initial, before=epoch)
-        landing = _write(batch, attempt, "landing")
+        arrived = _write(batch, attempt, "landing")
         tab = _write(
-            statements.tab_files_parsed(landing.filter(F.col("format") == "tab").drop("format")),
+            statements.tab_files_parsed(arrived.filter(F.col("format") == "tab").drop("format")),
             attempt,
             "parsed_tab",
         )
         mt940 = _write(
-            statements.mt940_files_parsed(landing.filter(F.col("format") == "mt940").drop("format")),
+            statements.mt940_files_parsed(arrived.filter(F.col("format") == "mt940").drop("format")),
             attempt,
             "parsed_mt940",
         )
@@ -198,8 +198,8 @@ def start_debit_stream(
     """
     tab = _read_stream(spark, tab_source, schemas.TAB_FILES, max_files_per_trigger)
     mt940 = _read_stream(spark, mt940_source, schemas.MT940_FILES, max_files_per_trigger)
-    landing = tab.withColumn("format", F.lit("tab")).unionByName(mt940.withColumn("format", F.lit("mt940")))
-    writer = landing.writeStream.foreachBatch(_debit_batch(initial_debits, output_dir)).option(
+    arriving = tab.withColumn("format", F.lit("tab")).unionByName(mt940.withColumn("format", F.lit("mt940")))
+    writer = arriving.writeStream.foreachBatch(_debit_batch(initial_debits, output_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -271,8 +271,8 @@ def _card_batch(initial: DataFrame, output_dir: str):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         attempt = _attempt_dir(output_dir, epoch)
-        landing = _write(batch, attempt, "landing")
-        parsed = _write(statements.card_deliveries_parsed(landing), attempt, "parsed_cards")
+        arrived = _write(batch, attempt, "landing")
+        parsed = _write(statements.card_deliveries_parsed(arrived), attempt, "parsed_cards")
         # Only the current rows of the keys this batch touches are needed.
         key = list(schemas.CARD_KEY)
         touched = ingest.card_batch_rows(parsed).select(*key)

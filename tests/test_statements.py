@@ -345,14 +345,15 @@ def test_raw_statement_files(spark, scratch):
         ("2024-03-06", "b.TAB", BAD_TAB),
         ("2024-03-06", "a.TAB.success", GOOD_TAB),
         ("2024-03-07", "s.sta", MT940),
+        ("2024-03-08", "my file+1.TAB", GOOD_TAB),
     ]:
         path = f"{scratch}/landing/{folder}"
         os.makedirs(path, exist_ok=True)
         with open(f"{path}/{name}", "w", encoding="utf-8", newline="") as handle:
             handle.write(text)
     tab = read_statement_files(spark, f"{scratch}/landing", "*.TAB")
-    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in tab.collect()) == ["a.TAB", "b.TAB"]
+    assert sorted(r.file_path.rsplit("/", 1)[-1] for r in tab.collect()) == ["a.TAB", "b.TAB", "my file+1.TAB"]
     parsed = {r.file_path.rsplit("/", 1)[-1]: (r.entries, r.file_ok) for r in statements.tab_files_parsed(tab).collect()}
-    assert parsed == {"a.TAB": (3, True), "b.TAB": (2, False)}
+    assert parsed == {"a.TAB": (3, True), "b.TAB": (2, False), "my file+1.TAB": (3, True)}
     sta = read_statement_files(spark, f"{scratch}/landing", "*.sta")
     assert [r.ok for r in statements.reconcile(statements.mt940_files_parsed(sta)).collect()] == [True]
