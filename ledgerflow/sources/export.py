@@ -3,8 +3,9 @@
 Spark writes one part file per partition, in parallel. The parts of a
 range-sorted statement hold consecutive slices of it, so concatenating them in
 partition order behind one header line gives the single file users download.
-The concatenation streams bytes through the Hadoop file system API, so it works
-on any storage Spark can write to.
+The concatenation uses the file system's own in-place concatenation where it
+has one (HDFS) and otherwise streams the parts once through the Hadoop file
+system API, so it works on any storage Spark can write to.
 """
 
 from __future__ import annotations
@@ -77,20 +78,28 @@ def write_statement_csv(statement: DataFrame, period: Period, folder: str) -> st
 
 
 def _concatenate(spark: SparkSession, parts: str, target: str, header: str) -> None:
+    """Join the header and the part files, in partition order, into ``target``.
+
+    Where the file system can concatenate files in place (HDFS), the parts are
+    appended to the header file without copying their bytes; elsewhere they
+    are streamed into the target once.
+    """
     fs, parts_path = _hadoop_fs(spark, parts)
     _, target_path = _hadoop_fs(spark, target)
     jvm = spark.sparkContext._jvm
-    statuses = fs.listStatus(parts_path)
-    names = sorted(
-        str(s.getPath().getName())
-        for s in statuses
+    part_paths = [
+        s.getPath()
+        for s in sorted(fs.listStatus(parts_path), key=lambda s: str(s.getPath().getName()))
         if str(s.getPath().getName()).startswith("part-")
-    )
+    ]
+    if _concat_in_place(spark, fs, target_path, part_paths, header):
+        fs.delete(parts_path, True)
+        return
     out = fs.create(target_path, False)
     try:
         out.write(bytearray(header.encode("utf-8")))
-        for name in names:
-            stream = fs.open(jvm.org.apache.hadoop.fs.Path(parts_path, name))
+        for path in part_paths:
+            stream = fs.open(path)
             try:
                 jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, out, 1 << 20, False)
             finally:
@@ -101,6 +110,29 @@ def _concatenate(spark: SparkSession, parts: str, target: str, header: str) -> N
     fs.delete(parts_path, True)
 
 
+def _concat_in_place(spark: SparkSession, fs, target_path, part_paths, header: str) -> bool:
+    """Try the file system's own concatenation; False when it has none."""
+    if not part_paths or fs.getUri().getScheme() in ("file", None):
+        return False
+    out = fs.create(target_path, False)
+    try:
+        out.write(bytearray(header.encode("utf-8")))
+    finally:
+        out.close()
+    gateway = spark.sparkContext._gateway
+    sources = gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(part_paths))
+    for i, path in enumerate(part_paths):
+        sources[i] = path
+    try:
+        fs.concat(target_path, sources)
+        return True
+    except Exception:
+        # No in-place concatenation here: drop the header file made above and
+        # let the caller stream the parts instead.
+        fs.delete(target_path, False)
+        return False
+
+
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported statement back, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
