@@ -35,6 +35,9 @@ _NEEDS_CARDS = {"parse_card_records", "card_upsert_changes", "ingest_card_statem
 # Queries that read the MT940 entries defined in mt940_entries.sql.
 _NEEDS_MT940 = {"parse_mt940_statements", "mt940_running_balance", "reconcile_statements"}
 
+# Queries that read several heads; later heads join the first one's WITH list.
+_MULTI_HEADS = {"statement_file_status": ("mt940_entries", "card_records")}
+
 # Queries stated by a shared template with fixed parameters.
 _TEMPLATES = {
     "set_category": (
@@ -120,6 +123,12 @@ def _text(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+def _continue_with(head: str) -> str:
+    """A head's CTE list, to follow another head: its WITH becomes a comma."""
+    body = "\n".join(line for line in head.splitlines() if not line.startswith("--"))
+    return "," + body.lstrip()[len("WITH"):]
+
+
 def duckdb_sql(name: str, **params) -> str:
     """The DuckDB statement for ``name`` with its ``@param@`` tokens filled in."""
     if name in _TEMPLATES:
@@ -129,7 +138,11 @@ def duckdb_sql(name: str, **params) -> str:
             text = text.replace(f"@{key}@", str(value))
     else:
         text = _text(name)
-    if name in _NEEDS_LEGS:
+    if name in _MULTI_HEADS:
+        first, *rest = _MULTI_HEADS[name]
+        heads = [_text(first)] + [_continue_with(_text(h)) for h in rest]
+        text = "\n".join(heads) + "\n" + text
+    elif name in _NEEDS_LEGS:
         text = _text("statement_legs") + "\n" + text
     elif name in _NEEDS_MONTHLY:
         text = _text("monthly_legs") + "\n" + text

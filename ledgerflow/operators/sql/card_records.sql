@@ -1,6 +1,6 @@
 -- Typed card rows of every Statement-*.pdf delivery (exact copies once), with ok and the
 -- delivery's item number; shared head of the card queries below.
-WITH items AS (
+WITH card_items AS (
     SELECT *, row_number() OVER () AS item
     FROM (SELECT DISTINCT * FROM card_statement_records)
     WHERE regexp_matches(regexp_extract(statement_file_name, '([^/]*)$', 1), '^Statement-.*\.pdf$')
@@ -8,7 +8,7 @@ WITH items AS (
 elements AS (
     SELECT item, statement_file_name, delivered_at, CAST(i - 1 AS BIGINT) AS statement_id_in_file,
            transactions[i] AS t
-    FROM (SELECT *, unnest(range(1, len(transactions) + 1)) AS i FROM items)
+    FROM (SELECT *, unnest(range(1, len(transactions) + 1)) AS i FROM card_items)
 ),
 typed AS (
     SELECT item, statement_file_name, delivered_at, statement_id_in_file,

@@ -87,6 +87,7 @@ EDITS_AND_LINKS = [
     (ingest_jobs, "parse_mt940_statements"),
     (ingest_jobs, "mt940_running_balance"),
     (ingest_jobs, "reconcile_statements"),
+    (ingest_jobs, "statement_file_status"),
 ]
 
 
