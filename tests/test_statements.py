@@ -137,6 +137,7 @@ def _record(amount, date="2024-03-01", foreign="", currency="", rate="", card="X
 
 
 def test_card_records_and_upsert(spark):
+    # Made-up card deliveries, some with deliberately bad fields.
     t1, t2 = T0, T0 + dt.timedelta(days=10)
     deliveries = spark.createDataFrame(
         [
