@@ -7,9 +7,11 @@ comparisons of few:
    so a document of whose shingles fewer occur in any other document is alone.
    Shingles are dealt out by hash in packed form to find those that recur.
 2. Documents with equal sets are one from here on.
-3. In the order of their hashes, two similar sets share one of their first
+3. In any order of all shingles, two similar sets share one of their first
    shingles (a quarter of them and one more). Sets connected by such shingles
-   form a block, and similar sets are always in one block.
+   form a block, and similar sets are always in one block. The most common
+   shingles come last in the order, so passages that many documents quote
+   connect few of them.
 4. Each block is joined by a prefix tree. A block of any size is cut into tasks
    of bounded size: all its sets are compared with one of them, and only those
    not similar to it have to meet all the others.
@@ -19,8 +21,9 @@ Shingles are represented by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,8 @@ from ledgerflow.llm.storage import stored
 
 WORDS = 5
 SETS_PER_TASK = 3000
+COMMON_SHINGLES = 200_000
+BROADCAST_IDS = 500_000
 _CHARS_PER_PART = 20_000_000
 _DOCS_PER_BATCH = 8000
 
@@ -86,8 +91,12 @@ def _row(schema: pa.Schema, **values: object) -> pa.RecordBatch:
 
 
 def _recurring(docs: DataFrame, parts: int) -> DataFrame:
-    """``(doc_id, n_shingles, shared)``: how many of each document's shingles occur in another one."""
-    schema = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("tokens", pa.binary()), ("counts", pa.binary())])
+    """``(doc_id, n_shingles, shared, print)``.
+
+    ``shared`` is how many of a document's shingles occur in another one;
+    documents with equal sets have the same ``print``.
+    """
+    schema = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("prints", pa.binary()), ("tokens", pa.binary()), ("counts", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sends each part of the hash range the shingles of a batch, by document, and one part the batch itself."""
@@ -106,7 +115,8 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
             high = tokens >> np.uint64(32)
             edges = np.searchsorted(high, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            yield _row(schema, part=number % parts, batch=name, ids=ids.tobytes(), tokens=sizes.tobytes(), counts=here.tobytes())
+            prints = b"".join(blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
+            yield _row(schema, part=number % parts, batch=name, ids=ids.tobytes(), prints=prints, tokens=sizes.tobytes(), counts=here.tobytes())
             for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
                 by_doc = np.argsort(of[a:b], kind="stable")
                 counts = np.bincount(of[a:b], minlength=len(sets) + 1).astype(np.uint32)
@@ -137,36 +147,71 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
-        known: dict[int, tuple[bytes, bytes]] = {}
+        known: dict[int, tuple[bytes, bytes, bytes]] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 counts = np.frombuffer(row["counts"], np.int64)
                 sums[row["batch"]] = sums.get(row["batch"], 0) + counts
                 if row["ids"] is not None:
-                    known[row["batch"]] = row["ids"], row["tokens"]
-        for name, (ids, sizes) in known.items():
+                    known[row["batch"]] = row["ids"], row["tokens"], row["prints"]
+        for name, (ids, sizes, prints) in known.items():
             columns = [np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int64), sums[name]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n_shingles", "shared"])
+            each = pa.array([prints[i : i + 16] for i in range(0, len(prints), 16)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), each], names=["doc_id", "n_shingles", "shared", "print"])
 
-    fields = "part int, batch bigint, ids binary, tokens binary, counts binary"
+    fields = "part int, batch bigint, ids binary, prints binary, tokens binary, counts binary"
     dealt = docs.mapInArrow(deal, fields).repartitionById(parts, "part").mapInArrow(count, fields)
-    return dealt.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint")
+    return dealt.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint, print binary")
 
 
-def _blocks(sets: DataFrame, parts: int) -> DataFrame:
-    """``(id, component)``: sets that share one of their first shingles are in one component."""
+def _deal(sets: DataFrame, parts: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The chosen shingles of every set with its id, packed and dealt out by hash."""
     schema = pa.schema([("part", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _batches(batches):
-            sets = [np.frombuffer(t.as_py(), np.uint64) for t in batch["tokens"]]
-            first = [s[: len(s) - -(-3 * len(s) // 4) + 1] for s in sets]
-            tokens = np.concatenate([np.zeros(0, np.uint64), *first])
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in first])
+            chosen = [choose(np.frombuffer(t.as_py(), np.uint64)) for t in batch["tokens"]]
+            tokens = np.concatenate([np.zeros(0, np.uint64), *chosen])
+            ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, chosen)))
             part = (tokens % np.uint64(parts)).astype(np.int64)
             for p in range(parts):
-                own = part == p
-                yield _row(schema, part=p, tokens=tokens[own].tobytes(), ids=ids[own].tobytes())
+                yield _row(schema, part=p, tokens=tokens[part == p].tobytes(), ids=ids[part == p].tobytes())
+
+    return sets.mapInArrow(deal, "part int, tokens binary, ids binary").repartitionById(parts, "part")
+
+
+def _most_common(sets: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``COMMON_SHINGLES`` of the most common shingles, sorted, and their places from rare to common."""
+    each = -(-COMMON_SHINGLES // parts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [t.as_py() for batch in batches for t in batch["tokens"]]
+        tokens, counts = np.unique(np.frombuffer(b"".join(held), np.uint64), return_counts=True)
+        top = np.argsort(-counts, kind="stable")[:each]
+        top = top[counts[top] > 2]
+        packed = [tokens[top].tobytes(), counts[top].astype(np.int64).tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in packed], names=["tokens", "counts"])
+
+    # A bounded number of shingles; which they are changes the work, not the result.
+    rows = _deal(sets, parts, lambda s: s).mapInArrow(count, "tokens binary, counts binary").collect()
+    tokens, counts = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("tokens", np.uint64), ("counts", np.int64)))
+    order, places = np.argsort(tokens), np.empty(len(tokens), np.int64)
+    places[np.lexsort((tokens, counts))] = np.arange(len(tokens))
+    return tokens[order], places[order]
+
+
+def _blocks(sets: DataFrame, parts: int) -> DataFrame:
+    """``(id, component)``: sets that share one of their first shingles are in one component."""
+    common = sets.sparkSession.sparkContext.broadcast(_most_common(sets, parts))
+
+    def first(own: np.ndarray) -> np.ndarray:
+        tokens, places = common.value
+        count = len(own) - -(-3 * len(own) // 4) + 1
+        if not len(tokens):
+            return own[:count]
+        at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
+        order = np.where(tokens[at] == own, places[at], -1)
+        return own[np.argsort(order, kind="stable")[:count]]
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's id with the smallest id that has the same shingle."""
@@ -180,8 +225,7 @@ def _blocks(sets: DataFrame, parts: int) -> DataFrame:
             pairs = np.unique(np.stack([ids, least], axis=1)[ids != least], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    dealt = sets.mapInArrow(deal, "part int, tokens binary, ids binary").repartitionById(parts, "part")
-    return connected_components(dealt.mapInArrow(connect, "a bigint, b bigint"))
+    return connected_components(_deal(sets, parts, first).mapInArrow(connect, "a bigint, b bigint"))
 
 
 def _block_links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -254,14 +298,15 @@ def join_similar(docs: DataFrame) -> DataFrame:
                 [batch["doc_id"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["doc_id", "tokens"]
             )
 
-    maybe = counted.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles").select("doc_id").distinct()
-    sets = stored(own.join(maybe, "doc_id").mapInArrow(to_sets, "doc_id bigint, tokens binary").withColumn("print", F.sha2("tokens", 256)), "sets")
-    copies = stored(sets.groupBy("print").agg(F.min("doc_id").alias("first")), "copies")
-    distinct = stored(sets.join(copies, (sets["print"] == copies["print"]) & (F.col("doc_id") == F.col("first"))).dropDuplicates(["doc_id"]).select("doc_id", "tokens"), "distinct")
-    groups = connected_components(_block_links(distinct, _blocks(distinct, parts)))
-    of_set = copies.join(groups, F.col("first") == F.col("id"), "left").select("print", F.coalesce("component", "first").alias("component_id"))
-    of_doc = sets.select("doc_id", "print").distinct().join(of_set, "print").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    known = counted.join(of_doc, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    recurring = counted.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles")
+    copies = stored(recurring.groupBy("print").agg(F.min("doc_id").alias("first")), "copies")
+    wanted = copies.select(F.col("first").alias("doc_id")).distinct()
+    if copies.count() <= BROADCAST_IDS:  # then texts needn't be shuffled to find these few
+        wanted = F.broadcast(wanted)
+    sets = stored(own.join(wanted, "doc_id").mapInArrow(to_sets, "doc_id bigint, tokens binary"), "sets")
+    groups = connected_components(_block_links(sets, _blocks(sets, parts)))
+    of_set = copies.join(groups, F.col("first") == F.col("id"), "left").select("print", F.coalesce("component", "first").alias("found"))
+    known = counted.join(of_set, "print", "left").select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
     nameless = own.where("doc_id is null").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return known.unionByName(nameless)
 
