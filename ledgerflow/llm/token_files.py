@@ -40,17 +40,18 @@ _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """``(vocabulary, control, data)`` of unsigned 32-bit ids."""
-    values, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    by_count = np.argsort(-counts, kind="stable")
-    place_of = np.empty(len(values), "<u4")
-    place_of[by_count] = np.arange(len(values))
-    places = place_of[inverse]
+    counts = np.bincount(ids)
+    by_count = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    place_of = np.zeros(len(counts), "<u4")
+    place_of[by_count] = np.arange(len(by_count))
+    places = place_of[ids]
     extra = (places >= 1 << 8).astype(np.uint8) + (places >= 1 << 16) + (places >= 1 << 24)
     padded = np.zeros(-(-len(places) // 4) * 4, np.uint8)
     padded[: len(places)] = extra
     control = (padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = places.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]]
-    return values[by_count].astype("<u4").tobytes(), control.tobytes(), data.tobytes()
+    widest = int(extra.max(initial=0)) + 1
+    data = places.view(np.uint8).reshape(-1, 4)[:, :widest][np.arange(widest) <= extra[:, None]]
+    return by_count.astype("<u4").tobytes(), control.tobytes(), data.tobytes()
 
 
 def unpack_ids(vocabulary: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
