@@ -52,10 +52,12 @@ _UNPLAIN = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
 
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
+# Common last parts of domains: "at" and "dot" in prose are no disguise without one.
+_ENDING = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|be|pl|us|ca)"
 _DISGUISES = re.compile(
     rf"""
       (?P<digits> (?<![a-z]) {_WORD} (?: [\ -]{{1,2}} {_WORD} ){{2,}} (?![a-z]) )
-    | (?P<at> \ ? [\[({{<] \ ? at \ ? [\])}}>] \ ? | \ at\ (?= [a-z0-9-]+ (?: \ dot\ [a-z0-9-]+ )+ ) )
+    | (?P<at> \ ? [\[({{<] \ ? at \ ? [\])}}>] \ ? | \ at\ (?= [a-z0-9-]+ (?: \ dot\ [a-z0-9-]+ )* \ dot\ {_ENDING}\b ) )
     | (?P<dot> \ ? [\[({{<] \ ? dot \ ? [\])}}>] \ ? | (?<=[a-z0-9]) \ dot\ (?=[a-z0-9]) )
     | (?P<plus> (?<![a-z]) plus\ (?= [0-9] | {_WORD}\ {_WORD} ) )
     """,
