@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, since $ would also match before a final line break.
 # Statement amounts with a decimal comma: optional minus, digits, comma, two digits.
-COMMA_AMOUNT = r"^-?[0-9]+,[0-9]{2}$"
+COMMA_AMOUNT = r"^-?[0-9]+,[0-9]{2}\z"
 # Extracted card amounts: optional minus, digits, optional point with one or two digits.
-POINT_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+POINT_AMOUNT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # A float as written in extracted card records.
-FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def comma_amount(text: Column) -> Column:

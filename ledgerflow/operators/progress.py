@@ -18,7 +18,7 @@ from ledgerflow.operators.monthly import month_calendar
 from ledgerflow.operators.report import NOT_AVAILABLE
 from ledgerflow.schemas import MONEY_SUM
 
-# A card row is a repayment when one of its description elements reads this.
+# A card row is a repayment when one of its description elements reads this, or when it is linked to a debit.
 REPAYMENT_MARK = "PAYMENT"
 
 
@@ -31,7 +31,7 @@ def repayment_backlog(
     whole = Period(months[0], month_end(months[-1]))
     is_repayment = F.exists(
         F.coalesce(F.col("descriptions"), F.array()), lambda x: F.upper(F.trim(x)) == REPAYMENT_MARK
-    )
+    ) | F.col("direct_debit_link").isNotNull()
     unlinked = F.col("direct_debit_link").isNull()
     per_month = (
         cards.filter(whole.contains("tx_date") & is_repayment)

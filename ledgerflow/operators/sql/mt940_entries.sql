@@ -43,12 +43,12 @@ raw_entries AS (
 ),
 entry_parts AS (
     SELECT file_path, i, next_tag, next_value,
-           regexp_matches(line, '^[0-9]{6}([0-9]{4})?R?[CD][A-Z]?[0-9]+,[0-9]{0,2}([^0-9].*)?$') AS matched,
+           regexp_matches(line, '^[0-9]{6}([0-9]{4})?[CD][A-Z]?[0-9]+,[0-9]{0,2}([^0-9].*)?$') AS matched,
            regexp_extract(line, '^([0-9]{6})', 1) AS value_text,
-           regexp_extract(line, '^[0-9]{6}([0-9]{4})?R?[CD]', 1) AS mmdd,
-           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?(R?[CD])', 1) AS mark,
-           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?R?[CD][A-Z]?([0-9]+),', 1) AS whole,
-           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?R?[CD][A-Z]?[0-9]+,([0-9]{0,2})', 1) AS cents
+           regexp_extract(line, '^[0-9]{6}([0-9]{4})?[CD]', 1) AS mmdd,
+           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?([CD])', 1) AS mark,
+           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?[CD][A-Z]?([0-9]+),', 1) AS whole,
+           regexp_extract(line, '^[0-9]{6}(?:[0-9]{4})?[CD][A-Z]?[0-9]+,([0-9]{0,2})', 1) AS cents
     FROM raw_entries
 ),
 entry_values AS (

@@ -6,7 +6,8 @@ repayments AS (
     SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, tx_amount, direct_debit_link
     FROM credit_card_transactions
     WHERE tx_date BETWEEN DATE '@first_month@' AND CAST(DATE '@last_month@' + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE)
-      AND len(list_filter(COALESCE(descriptions, []), lambda x: upper(trim(x)) = 'PAYMENT')) > 0
+      AND (direct_debit_link IS NOT NULL
+           OR len(list_filter(COALESCE(descriptions, []), lambda x: upper(trim(x)) = 'PAYMENT')) > 0)
 )
 SELECT m.month,
        CAST(count(r.month) AS BIGINT) AS repayments,

@@ -1,4 +1,4 @@
-"""Streaming loader jobs over a folder of landing Parquet files.
+"""Streaming loader jobs over landing tables, each one Parquet file or a folder of them.
 
 Each job starts its stream with an ``availableNow`` trigger, so it consumes
 every landed file and stops, then returns the table the stream left. A
@@ -20,8 +20,8 @@ def stream_ingest_debits(spark: SparkSession, tables_dir: str, output_dir: str |
     initial = read_table(spark, tables_dir, "debit_transactions")
     query = stream.start_debit_stream(
         spark,
-        stream.LandingSource(tables_dir, "tab_files*.parquet"),
-        stream.LandingSource(tables_dir, "mt940_files*.parquet"),
+        stream.LandingSource(f"{tables_dir}/tab_files*.parquet"),
+        stream.LandingSource(f"{tables_dir}/mt940_files*.parquet"),
         initial,
         f"{location}/tables",
         f"{location}/checkpoint",
@@ -37,7 +37,7 @@ def stream_ingest_cards(spark: SparkSession, tables_dir: str, output_dir: str |
     initial = read_table(spark, tables_dir, "credit_card_transactions")
     query = stream.start_card_stream(
         spark,
-        stream.LandingSource(tables_dir, "card_statement_records*.parquet"),
+        stream.LandingSource(f"{tables_dir}/card_statement_records*.parquet"),
         initial,
         f"{location}/tables",
         f"{location}/checkpoint",

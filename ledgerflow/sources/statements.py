@@ -14,7 +14,7 @@ flags its line, and the loaders reject the whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.money import COMMA_AMOUNT, comma_amount, float_value, point_amount, strict_date
@@ -77,13 +77,13 @@ def _tab_line(line: Column) -> Column:
     def field(i: int) -> Column:
         return F.try_element_at(fields, F.lit(i + 1))
 
-    date = strict_date(field(2), "yyyyMMdd", r"^[0-9]{8}$")
+    date = strict_date(field(2), "yyyyMMdd", r"^[0-9]{8}\z")
     ok = (
         (F.size(fields) == 8)
         & date.isNotNull()
-        & F.coalesce(field(3).rlike(COMMA_AMOUNT), F.lit(False))
-        & F.coalesce(field(4).rlike(COMMA_AMOUNT), F.lit(False))
-        & F.coalesce(field(6).rlike(COMMA_AMOUNT), F.lit(False))
+        & comma_amount(field(3)).isNotNull()
+        & comma_amount(field(4)).isNotNull()
+        & comma_amount(field(6)).isNotNull()
     )
     return F.struct(
         field(0).alias("account"),
@@ -150,8 +150,9 @@ def parse_tab_statements(tab_files: DataFrame, glob: str = TAB_GLOB) -> DataFram
 # ---------------------------------------------------------------- MT940
 
 _TAG = r"^:([0-9]{2}[A-Z]?):"
-_BALANCE = r"^([CD])([0-9]{6})([A-Z]{3})([0-9]+),([0-9]{0,2})$"
-_ENTRY = r"^([0-9]{6})([0-9]{4})?(R?[CD])([A-Z]?)([0-9]+),([0-9]{0,2})(?![0-9])(.*)$"
+_BALANCE = r"^([CD])([0-9]{6})([A-Z]{3})([0-9]+),([0-9]{0,2})\z"
+# Reversals (marks RC and RD) are not read, so a statement with one is rejected.
+_ENTRY = r"^([0-9]{6})([0-9]{4})?([CD])([A-Z]?)([0-9]+),([0-9]{0,2})(?![0-9])(.*)$"
 
 
 def _signed_amount(mark: Column, whole: Column, cents: Column) -> Column:
@@ -211,7 +212,7 @@ def _entry_dates(p: Column) -> Column:
     """Value date and amount of one entry from its raw parts."""
     return F.struct(
         p.alias("p"),
-        F.when(p["matched"], strict_date(p["value_date"], "yyMMdd", r"^[0-9]{6}$")).alias("value_date"),
+        F.when(p["matched"], strict_date(p["value_date"], "yyMMdd", r"^[0-9]{6}\z")).alias("value_date"),
         F.when(p["matched"], _signed_amount(p["mark"], p["whole"], p["cents"])).alias("tx_amount"),
     )
 
@@ -226,7 +227,8 @@ def _entry(d: Column) -> Column:
         tx_date.alias("tx_date"),
         d["tx_amount"].alias("tx_amount"),
         p["mark"].alias("mark"),
-        F.regexp_extract(p["rest"], r"^([^/]*)", 1).alias("customer_reference"),
+        F.substring(p["rest"], 1, 4).alias("transaction_type"),
+        F.regexp_extract(p["rest"], r"^.{0,4}([^/]*)", 1).alias("customer_reference"),
         F.nullif(F.regexp_extract(p["rest"], r"//(.*)$", 1), F.lit("")).alias("bank_reference"),
         p["description"].alias("description"),
         (
@@ -235,32 +237,16 @@ def _entry(d: Column) -> Column:
     )
 
 
-def _running_balances(amounts: Column, opening: Column) -> Column:
-    """Running end balances over ``amounts`` in one pass, starting at ``opening``."""
-    start = F.struct(
-        opening.cast(MONEY_SUM).alias("run"),
-        F.array().cast("array<decimal(28,2)>").alias("ends"),
-    )
-    return F.aggregate(
-        amounts,
-        start,
-        lambda acc, x: F.struct(
-            (acc["run"] + x).cast(MONEY_SUM).alias("run"),
-            F.concat(acc["ends"], F.array((acc["run"] + x).cast(MONEY_SUM))).alias("ends"),
-        ),
-        lambda acc: acc["ends"],
-    )
-
-
 def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFrame:
     """One row per matched MT940 file: header fields, the entries as an array of
-    structs with running balances, and ``parsed`` (every tag and amount read).
+    structs and ``parsed`` (every tag and amount read).
 
     Each step maps one array to the next, so every lambda sees only its own
     element and a statement is parsed in time linear in its length.
     """
     items = mt940_items(mt940_files, glob)
-    text = F.regexp_replace(F.col("content"), "\r\n", "\n")
+    # A line with only "-" may close a statement.
+    text = F.regexp_replace(F.regexp_replace(F.col("content"), "\r\n", "\n"), r"\n-\s*\z", "\n")
     blocks = items.select(
         "file_path", "delivered_at", F.split(text, r"\n(?=:[0-9]{2}[A-Z]?:)", -1).alias("blocks")
     )
@@ -300,18 +286,8 @@ def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFr
         _balance(first_value("62F")).alias("_close"),
         F.transform(F.transform(raw, _entry_dates), _entry).alias("_entries"),
     )
-    amounts = F.transform("_entries", lambda e: e["tx_amount"])
-    with_runs = header.select(
-        "*",
-        _running_balances(amounts, F.col("_open.amount")).alias("_ends"),
-    )
-    entries = F.transform(
-        F.arrays_zip(F.col("_entries").alias("e"), F.col("_ends").alias("end")),
-        lambda z: F.struct(
-            z["e"].alias("e"),
-            (z["end"] - z["e"]["tx_amount"]).cast(MONEY).alias("start_balance"),
-            z["end"].cast(MONEY).alias("end_balance"),
-        ),
+    moved = F.aggregate(
+        "_entries", F.lit(0).cast(MONEY_SUM), lambda total, e: (total + e["tx_amount"]).cast(MONEY_SUM)
     )
     parsed_ok = (
         F.col("reference").isNotNull()
@@ -320,10 +296,7 @@ def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFr
         & F.col("_close.amount").isNotNull()
         & F.forall("_entries", lambda e: e["ok"])
     )
-    moved = F.coalesce(F.try_element_at(F.col("_ends"), F.lit(-1)), F.col("_open.amount").cast(MONEY_SUM)) - F.col(
-        "_open.amount"
-    )
-    return with_runs.select(
+    return header.select(
         "file_path",
         "delivered_at",
         F.concat(F.col("account_id"), F.lit(":"), F.col("reference")).alias("account"),
@@ -331,7 +304,7 @@ def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFr
         F.col("_open.currency").alias("currency"),
         F.col("_open.amount").alias("opening"),
         F.col("_close.amount").alias("declared_closing"),
-        entries.alias("entries"),
+        F.col("_entries").alias("entries"),
         F.size("_entries").cast("long").alias("entries_count"),
         moved.cast(MONEY_SUM).alias("_moved"),
         F.coalesce(parsed_ok, F.lit(False)).alias("parsed"),
@@ -344,13 +317,17 @@ def mt940_files_parsed(mt940_files: DataFrame, glob: str = MT940_GLOB) -> DataFr
 
 
 def mt940_entries(files: DataFrame) -> DataFrame:
-    """One row per entry of the parsed files, numbered from 1 in file order."""
+    """One row per entry of the parsed files, numbered from 1 in file order, with
+    the balances before and after it, a running sum from the opening balance."""
+    earlier = Window.partitionBy("file_path", "delivered_at").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("opening") + F.sum("x.tx_amount").over(earlier)
     return files.select(
         "file_path",
         "delivered_at",
         "account",
         "reference",
         "currency",
+        "opening",
         F.posexplode(F.when(F.col("parsed"), F.col("entries"))).alias("pos", "x"),
     ).select(
         "file_path",
@@ -359,15 +336,16 @@ def mt940_entries(files: DataFrame) -> DataFrame:
         "account",
         "reference",
         "currency",
-        F.col("x.e.value_date").alias("value_date"),
-        F.col("x.e.tx_date").alias("tx_date"),
-        F.col("x.e.tx_amount").alias("tx_amount"),
-        F.col("x.start_balance").alias("start_balance"),
-        F.col("x.end_balance").alias("end_balance"),
-        F.col("x.e.description").alias("description"),
-        F.col("x.e.mark").alias("mark"),
-        F.col("x.e.customer_reference").alias("customer_reference"),
-        F.col("x.e.bank_reference").alias("bank_reference"),
+        F.col("x.value_date").alias("value_date"),
+        F.col("x.tx_date").alias("tx_date"),
+        F.col("x.tx_amount").alias("tx_amount"),
+        (end - F.col("x.tx_amount")).cast(MONEY).alias("start_balance"),
+        end.cast(MONEY).alias("end_balance"),
+        F.col("x.description").alias("description"),
+        F.col("x.mark").alias("mark"),
+        F.col("x.transaction_type").alias("transaction_type"),
+        F.col("x.customer_reference").alias("customer_reference"),
+        F.col("x.bank_reference").alias("bank_reference"),
     )
 
 

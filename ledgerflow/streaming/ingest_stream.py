@@ -45,16 +45,16 @@ _EPOCH = re.compile(r"^epoch=(\d+)$")
 
 @dataclass(frozen=True)
 class LandingSource:
-    """A landing folder and the file-name pattern to pick up.
+    """A landing folder, or a path pattern of tables, and the file-name pattern to pick up.
 
-    By default the folder holds Parquet files of landing rows. With ``raw``
+    By default it holds Parquet files of landing rows. With ``raw``
     it holds the statement files themselves (read whole, one row per file,
     with the file's path and modification time), or, for cards, JSON lines of
     extracted records; sub-folders such as one per delivery are searched too.
     """
 
     directory: str
-    file_glob: str
+    file_glob: str = "*.parquet"
     raw: bool = False
 
 

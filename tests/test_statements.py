@@ -256,7 +256,7 @@ def test_mt940_odd_layouts(spark):
 
 
 TAG = re.compile(r"^:([0-9]{2}[A-Z]?):")
-ENTRY = re.compile(r"^([0-9]{6})([0-9]{4})?(R?[CD])([A-Z]?)([0-9]+),([0-9]{0,2})(?![0-9])")
+ENTRY = re.compile(r"^([0-9]{6})([0-9]{4})?([CD])([A-Z]?)([0-9]+),([0-9]{0,2})(?![0-9])")
 BALANCE = re.compile(r"^([CD])([0-9]{6})([A-Z]{3})([0-9]+),([0-9]{0,2})$")
 
 
