@@ -150,5 +150,6 @@ def keep_recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def language(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: predict(text, shared.value)[0])
 
-    found = docs.withColumn("_found", language("text")).where(F.col("_found") != UNKNOWN)
+    # Spark would copy a deterministic function into the filter and read every text twice.
+    found = docs.withColumn("_found", language.asNondeterministic()("text")).where(F.col("_found") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
