@@ -103,23 +103,25 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
         for number, batch in enumerate(_batches(batches)):
             name = TaskContext.get().partitionId() << 32 | number
             sets = [shingle_set(t.as_py()) for t in batch["text"]]
-            sizes = np.array([len(s) for s in sets], np.int64)
-            tokens, of = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
+            prints = b"".join(blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
+            sizes, none = np.array([len(s) for s in sets], np.int64), len(sets)
+            tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
+            del sets  # a batch has millions of shingles, so copies are dropped as soon as possible
             order = np.argsort(tokens)
-            tokens, of = tokens[order], of[order]
+            tokens, of = tokens[order], np.repeat(np.arange(none, dtype=np.int32), sizes)[order]
+            del order
             # Of a shingle that several documents of the batch have, two copies tell the others that it recurs.
             again = np.concatenate([[False], tokens[1:] == tokens[:-1]])[: len(tokens)]
             third = again & np.concatenate([[False], again[:-1]])[: len(tokens)]
-            here = np.bincount(of[again], minlength=len(sets))
-            tokens, of = tokens[~third], np.where(again, len(sets), of)[~third]
-            high = tokens >> np.uint64(32)
-            edges = np.searchsorted(high, np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
+            here = np.bincount(of[again], minlength=none)
+            of[again] = none
+            tokens, of = tokens[~third], of[~third]
+            edges = np.searchsorted(tokens >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            prints = b"".join(blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
             yield _row(schema, part=number % parts, batch=name, ids=ids.tobytes(), prints=prints, tokens=sizes.tobytes(), counts=here.tobytes())
             for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
                 by_doc = np.argsort(of[a:b], kind="stable")
-                counts = np.bincount(of[a:b], minlength=len(sets) + 1).astype(np.uint32)
+                counts = np.bincount(of[a:b], minlength=none + 1).astype(np.uint32)
                 yield _row(schema, part=part, batch=name, tokens=tokens[a:b][by_doc].astype(np.uint32).tobytes(), counts=counts.tobytes())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
