@@ -99,6 +99,7 @@ LINK_REQUESTS = _struct(
 TABLES = {
     "tx_categories": CATEGORIES,
     "debit_transactions": DEBITS,
+    "debit_archive": DEBITS,
     "credit_card_transactions": CARDS,
     "manual_transactions": MANUAL,
     "loans": LOANS,

@@ -17,6 +17,7 @@ TABLES = (
     "loans",
     "tab_files",
     "mt940_files",
+    "debit_archive",
     "card_statement_records",
     "annotation_requests",
     "entry_requests",
