@@ -25,10 +25,12 @@ from ledgerflow.sources.tables import read_ledgers, read_table
 
 
 def _set_field(spark: SparkSession, tables_dir: str, field: str) -> DataFrame:
+    """Apply only the requests for ``field``; all three ledgers use the stored verdicts."""
     ledgers = read_ledgers(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "annotation_requests")
-    view, _ = annotations.set_field(requests, ledgers, field)
-    return view
+    requests = read_table(spark, tables_dir, "annotation_requests").filter(F.col("field") == field)
+    location = new_location(spark, "annotation_requests")
+    judged = materialize(annotations.judge_annotations(requests, ledgers), location, "judged_requests")
+    return annotations.ledger_view(annotations.apply_annotations(judged, ledgers, (field,)), field)
 
 
 def set_category(spark: SparkSession, tables_dir: str) -> DataFrame:
