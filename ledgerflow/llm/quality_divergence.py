@@ -3,8 +3,8 @@
 For each document two histograms are taken: of character classes and of common
 words. Summed over all documents of a language they are its references. A
 document is kept if its histograms are near to those of some language, by
-Jensen-Shannon distance (0 the same, 1 nothing in common). A histogram of few
-words is noise, so each is judged from a least number of words on.
+Jensen-Shannon distance (0 the same, 1 nothing in common). Few words stray from
+their language by chance, so short texts may be further from its common words.
 """
 
 from __future__ import annotations
@@ -25,9 +25,12 @@ COMMON_WORDS = (
     "el y los se del las por con no su para es"
 ).split()
 LEAST_WORDS = 50
-LEAST_WORDS_FOR_COMMON = 300
 MOST_CLASS_DISTANCE = 0.27
 MOST_COMMON_DISTANCE = 0.2
+# Sampling adds to the squared distance in inverse proportion to the number of words.
+# ``MOST_COMMON_DISTANCE`` has room for it from ``STEADY_WORDS`` on; shorter texts get more.
+STEADY_WORDS = 300
+SAMPLING_NOISE = 3.5
 MOST_REPEATED_PERCENT = 50
 
 
@@ -99,6 +102,12 @@ def _distance(histogram: Column, total: Column, reference: Sequence[float]) -> C
     return F.when(total > 0, F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0))))
 
 
+def _most_common_distance(n_words: Column) -> Column:
+    """The limit for common words: wider, without a step, the fewer words a text has."""
+    noise = F.greatest(SAMPLING_NOISE / F.greatest(n_words, F.lit(1)) - SAMPLING_NOISE / STEADY_WORDS, F.lit(0.0))
+    return F.sqrt(MOST_COMMON_DISTANCE**2 + noise)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge every text of ``docs`` (``doc_id``, ``text``, ``lang``; other columns are ignored).
 
@@ -121,7 +130,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         nearest[name] = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
-        (F.col("n_words") < LEAST_WORDS_FOR_COMMON) | (F.coalesce("common_distance", F.lit(0.0)) <= MOST_COMMON_DISTANCE)
+        F.coalesce("common_distance", F.lit(0.0)) <= _most_common_distance(F.col("n_words"))
     )
     return (
         measures.withColumns({"class_distance": nearest["classes"], "common_distance": nearest["common"], "base_failed": failed})

@@ -80,6 +80,18 @@ def test_quality_counts(docs, empty):
     assert quality_divergence.judge_quality(empty).count() == 0
 
 
+def test_short_word_lists_are_not_kept(spark):
+    """Made-up texts: sentences with common words, and lists of the same length without any."""
+    rng = random.Random(5)
+    nouns = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(400)]
+    prose = [" ".join(f"the {a} of {b} is in a {c}" for a, b, c in zip(*[iter(rng.sample(nouns, 3 * k))] * 3, strict=True)) for k in (7, 15, 25, 60)]
+    lists = [" ".join(rng.sample(nouns, n)) for n in (60, 130, 250)]
+    rows = [(i, text, "en") for i, text in enumerate(prose * 3)] + [(100 + i, text, None) for i, text in enumerate(lists)]
+    judged = quality_divergence.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    # Sentences repeat no window of three words, so only the distances decide.
+    assert {r["doc_id"] for r in judged if r["kept"]} == set(range(12))
+
+
 def test_neighbours_tell_shouting_from_prose(spark, docs, empty):
     loud = docs.where("length(text) between 60 and 9000").selectExpr("doc_id + 1000 as doc_id", "upper(text) as text")
     both = docs.where("length(text) between 60 and 9000").select("doc_id", "text").unionByName(loud)
