@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.top_level_domains import TOP_LEVEL_DOMAINS
+
 KINDS = ("email", "ip", "card", "phone")
 RESULT_SCHEMA = (
     "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string"
@@ -52,19 +54,38 @@ _UNPLAIN = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
 
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
-# Common last parts of domains: "at" and "dot" in prose are no disguise without one.
-_ENDING = "(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|be|pl|us|ca)"
+_DOT = r"(?: \ ? [\[({<] \ ? dot \ ? [\])}>] \ ? | \ dot\  | \. )"
+_DOT_BETWEEN = re.compile(_DOT, re.VERBOSE | re.IGNORECASE)
+# "at the dot in the middle" and "have a look at example.com" are prose, though they end like addresses.
+_NO_DOMAINS = frozenset("a an the this that each every one my your his her its our their which".split())
+_BEFORE_SITES = frozenset(
+    "us me him her them it you look looks looked looking available found find visit online here more page pages site sites website"
+    " hosted published posted located read see seen live works worked working shop order download is are was were be not or and".split()
+)
 _DISGUISES = re.compile(
     rf"""
       (?P<digits> (?<![a-z]) {_WORD} (?: [\ -]{{1,2}} {_WORD} ){{2,}} (?![a-z]) )
-    | (?P<at> \ ? [\[({{<] \ ? at \ ? [\])}}>] \ ? | \ at\ (?= [a-z0-9-]+ (?: \ dot\ [a-z0-9-]+ )* \ dot\ {_ENDING}\b ) )
+    | (?P<at> \ ? [\[({{<] \ ? at \ ? [\])}}>] \ ? | \ at\ (?= (?P<domain> [a-z0-9-]+ (?: {_DOT} [a-z0-9-]+ )+ ) ) )
     | (?P<dot> \ ? [\[({{<] \ ? dot \ ? [\])}}>] \ ? | (?<=[a-z0-9]) \ dot\ (?=[a-z0-9]) )
     | (?P<plus> (?<![a-z]) plus\ (?= [0-9] | {_WORD}\ {_WORD} ) )
     """,
     re.VERBOSE | re.IGNORECASE,
 )
 # Any disguise has one of these, found much faster than the whole pattern.
-_HINT = re.compile(rf"[\[({{<] ?(?:at|dot)\b| dot |{_WORD}[ -]{{1,2}}{_WORD}[ -]|plus [0-9]", re.IGNORECASE)
+_HINT = re.compile(rf"[\[({{<] ?(?:at|dot)\b| dot | at [a-z0-9-]+\.[a-z0-9]|{_WORD}[ -]{{1,2}}{_WORD}[ -]|plus [0-9]", re.IGNORECASE)
+
+
+def _is_domain(spelled: str, before: str) -> bool:
+    """Whether what follows a plain "at" starts with a domain; ``before`` is the text up to the "at"."""
+    parts = _DOT_BETWEEN.split(spelled)
+    if parts[0].lower() in _NO_DOMAINS or not any(map(str.isalpha, parts[0])):
+        return False
+    if "." not in spelled:
+        return any(part.lower() in TOP_LEVEL_DOMAINS for part in parts[1:])
+    # A capital after a full stop starts a sentence.
+    last_word = re.split(r"[^A-Za-z0-9._%+-]", before)[-1]
+    ends = any(part.lower() in TOP_LEVEL_DOMAINS and not part.istitle() for part in parts[1:])
+    return ends and last_word.lower() not in _BEFORE_SITES
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -133,12 +154,14 @@ def undisguise(text: str) -> tuple[str, Callable[[Span], Span]] | None:
             written += len(piece)
 
     for m in _DISGUISES.finditer(plain):
+        if m["domain"] and not _is_domain(m["domain"], plain[max(0, m.start() - 64) : m.start()]):
+            continue
         add(plain[copied : m.start()], copied, None)
         if m["digits"]:
             for word in re.finditer(_WORD, m[0], re.IGNORECASE):
                 add(_DIGIT_WORDS[word[0].lower()], m.start() + word.start(), m.start() + word.end())
         else:
-            add({"at": "@", "dot": ".", "plus": "+"}[m.lastgroup], m.start(), m.end())
+            add("@" if m["at"] else "." if m["dot"] else "+", m.start(), m.end())
         copied = m.end()
     add(plain[copied:], copied, None)
 

@@ -200,6 +200,10 @@ def test_licences(spark, docs):
         ("write a.b@mail.example.com now", "email:6:26"),
         ("john [at] mail (dot) example (dot) org.", "email:0:38"),
         ("＋1 (234) 555-0000", "phone:0:17"),
+        ("ask jane at example dot se", "email:4:26"),
+        ("ask jane at example [dot] com", "email:4:29"),
+        ("jane.doe at example.com", "email:0:23"),
+        ("have a look at example.com, at the dot in it, at noon.It is", ""),
         ("look at the dot and one two of these", ""),
         ("1.2.3.4 and 1.2.3.999", "ip:0:7"),
         (None, ""),
