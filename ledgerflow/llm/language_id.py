@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.folds import held_out
 
 UNKNOWN = "und"
+LEAST_KNOWN_SHARE = 0.1
 RESULT_SCHEMA = "doc_id bigint, held_out boolean, lang_pred string, score double"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PAD = np.uint32(ord("_"))
@@ -101,9 +102,14 @@ def predict(text: str | None, profiles: Profiles) -> tuple[str, float]:
     A text that is null or has no letter is ``und`` with score 0, and so is
     every text if no language was learned.
     """
+    return _compared(text, profiles)[:2]
+
+
+def _compared(text: str | None, profiles: Profiles) -> tuple[str, float, float]:
+    """As ``predict``, and the share of the text's n-grams that any profile holds."""
     if not text or not profiles.languages or not any(map(str.isalpha, text)):
-        return UNKNOWN, 0.0
-    grams, _ = _ranked(ngram_codes(text), profiles.length)
+        return UNKNOWN, 0.0, 0.0
+    grams, counts = _ranked(ngram_codes(text), profiles.length)
     at = np.minimum(np.searchsorted(profiles.codes, grams), len(profiles.codes) - 1)
     known = profiles.codes[at] == grams
     ranks = np.where(known[:, None], profiles.ranks[at], profiles.length)
@@ -113,7 +119,8 @@ def predict(text: str | None, profiles: Profiles) -> tuple[str, float]:
     best = int(total.argmin())
     others = np.delete(total, best)
     second = others.min() if len(others) else len(grams) * profiles.length
-    return profiles.languages[best], float((second - total[best]) / second) if second else 0.0
+    score = float((second - total[best]) / second) if second else 0.0
+    return profiles.languages[best], score, float(counts[known].sum() / counts.sum())
 
 
 def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
@@ -143,12 +150,20 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
 
 def keep_recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` without the documents whose language is ``und``; a missing ``lang`` is filled in."""
+    """``docs`` without the documents in no learned language; a missing ``lang`` is filled in.
+
+    Those are the texts whose language is ``und``, and those whose n-grams are
+    nearly all missing from every profile, such as texts in another script.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
+    def recognised(text: str | None) -> str:
+        lang, _, known_share = _compared(text, shared.value)
+        return lang if known_share >= LEAST_KNOWN_SHARE else UNKNOWN
+
     @F.pandas_udf("string")
     def language(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: predict(text, shared.value)[0])
+        return texts.map(recognised)
 
     # Spark would copy a deterministic function into the filter and read every text twice.
     found = docs.withColumn("_found", language.asNondeterministic()("text")).where(F.col("_found") != UNKNOWN)

@@ -66,6 +66,14 @@ def test_languages(docs, empty):
     assert language_id.identify_languages(empty, language_id.learn_profiles(empty)).count() == 0
 
 
+def test_texts_in_an_unlearned_script_are_dropped(spark, docs):
+    """Made-up rows: one Russian and one Chinese sentence, and one in a learned language."""
+    rows = [(1, "Это предложение написано по-русски.", None), (2, "这是一个中文句子。", "zh"), (3, "abc bad head cab", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = language_id.keep_recognised(table, language_id.learn_profiles(docs)).collect()
+    assert [(r["doc_id"], r["lang"]) for r in kept] == [(3, "aa")]
+
+
 def test_quality_counts(docs, empty):
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     for r in quality_divergence.judge_quality(docs).collect():
