@@ -2,9 +2,9 @@
 
 The words of a source, document after document, are cut into blocks of one
 length. The mix is drawn in shards of equal size: each source gets the whole
-part of its expected number of slots, and the slots left over are drawn from
-the multinomial distribution of the fractions, which keeps the counts random
-but near their targets. A source's slots, numbered through all shards, are
+part of its expected number of slots, and the slots left over, dealt evenly over
+the shards, are drawn from the multinomial distribution of the fractions, which
+keeps the counts random but near their targets. A source's slots, numbered through all shards, are
 mapped to its blocks by a pseudorandom permutation of the block indexes. When
 all blocks are used the next pass begins, up to ``MOST_PASSES``.
 
@@ -74,15 +74,17 @@ def _slots(spark: SparkSession, sources: Sequence[Source], block_words: int, sha
     shards = max(1, round(sum(slots.values()) / shard_slots))
     whole = {n: int(x / shards) for n, x in slots.items()}
     rest = {n: x / shards - whole[n] for n, x in slots.items()}
-    draws, up_to, edges = round(sum(rest.values())), 0.0, []
+    # The fractions of a shard may sum to less than one slot, so some shards draw one more than others.
+    draws, up_to, edges = round(sum(rest.values()) * shards), 0.0, []
     for part in rest.values():
         up_to += part / max(sum(rest.values()), 1e-12)
         edges.append(up_to)
 
     numbers = F.array(*[F.lit(s.number) for s in used])
     chance = lambda i: F.pmod(F.xxhash64("shard", i), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    own_draws = F.expr(f"cast((shard + 1) * {draws} div {shards} - shard * {draws} div {shards} as int)")
     drawn = F.transform(
-        F.sequence(F.lit(1), F.lit(draws)) if draws else F.array().cast("array<int>"),
+        F.when(own_draws > 0, F.sequence(F.lit(1), own_draws)).otherwise(F.array().cast("array<int>")),
         lambda i: F.get(numbers, F.least(F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= chance(i))), F.lit(len(used) - 1))),
     )
     by_shard = spark.range(shards).select(F.col("id").alias("shard"))
