@@ -1,7 +1,7 @@
 """Personal data in texts, also where it is disguised, with exact source offsets.
 
 Plain identifiers are found by their patterns. Then transducers write the text
-as it is meant: look-alike characters become ASCII, spelled digits become
+as it is meant: look-alike characters become ASCII, invisible ones go, spelled digits become
 digits, ``(at)``, ``[dot]`` and the like become ``@`` and ``.``. Each output
 character keeps the stretch of source text it came from, so an identifier
 found in the rewritten text maps back to a span of the original.
@@ -15,12 +15,14 @@ import re
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from unicodedata import normalize
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.lookalikes import LETTERS
 from ledgerflow.llm.top_level_domains import TOP_LEVEL_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
@@ -35,22 +37,31 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-# Characters that look like the ASCII character after the colon.
-_LOOKALIKES = {
-    "a": "аɑα", "c": "сϲ", "e": "е", "h": "һ", "i": "іı", "j": "ј",
-    "o": "оο", "p": "рρ", "s": "ѕ", "x": "х", "y": "у", "v": "ν",
-    "A": "АΑ", "B": "ВΒ", "C": "С", "E": "ЕΕ", "H": "НΗ", "I": "ІΙ",
-    "K": "КΚ", "M": "МΜ", "O": "ОΟ", "P": "РΡ", "T": "ТΤ", "X": "ХΧ",
-    "@": "﹫", ".": "。․﹒｡", "-": "‐‑‒–—−", " ": "   　",
-}
+# Characters that look like the ASCII character before the colon.
+_LOOKALIKES = LETTERS | {"@": "﹫", ".": "。․﹒｡", "-": "‐‑‒–—−", " ": "   　"}
 _DIGIT_ZEROS = (0x0660, 0x06F0, 0x0966, 0x1D7CE, 0x1D7D8, 0x1D7E2, 0x1D7EC, 0x1D7F6)  # digits of other scripts and styles
 _FULL_WIDTH = range(0xFF01, 0xFF5F)  # "!" to "~"
+_STYLED = (*range(0x2100, 0x2190), *range(0x24B6, 0x24EA), *range(0x1D400, 0x1D800))  # bold, script, circled and other letters
+
+
+def _unstyled() -> dict[int, str]:
+    """The ASCII letter for every styled letter that is one or looks like one."""
+    alike = {c: plain for plain, own in LETTERS.items() for c in own}
+    simple = {c: normalize("NFKC", chr(c)) for c in _STYLED}
+    found = {c: alike.get(letter, letter) for c, letter in simple.items()}
+    return {c: letter for c, letter in found.items() if len(letter) == 1 and letter.isascii() and letter.isalpha()}
+
+
 _PLAIN = (
     {ord(c): plain for plain, alike in _LOOKALIKES.items() for c in alike}
+    | _unstyled()
     | {zero + d: str(d) for zero in _DIGIT_ZEROS for d in range(10)}
     | {c: chr(c - 0xFEE0) for c in _FULL_WIDTH}
 )
-_UNPLAIN = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
+# All characters beyond U+FFFF count, as a search for single ones of them is slow.
+_UNPLAIN = re.compile(f"[{''.join(chr(c) for c in _PLAIN if c < 0x10000)}\U00010000-\U0010ffff]")
+# Characters without width: soft hyphen, joiners, direction marks, variation selectors.
+_INVISIBLE = re.compile("[\u00ad\u034f\u061c\u180e\u200b-\u200f\u202a-\u202e\u2060-\u2064\u2066-\u206f\ufe00-\ufe0f\ufeff]")
 
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 _WORD = f"(?:{'|'.join(_DIGIT_WORDS)})"
@@ -136,6 +147,21 @@ def plain_spans(text: str) -> dict[str, list[Span]]:
 
 def undisguise(text: str) -> tuple[str, Callable[[Span], Span]] | None:
     """The text as meant and a function from its spans to source spans; None if nothing is disguised."""
+    if text.isascii() or not _INVISIBLE.search(text):
+        return _rewritten(text)
+    places = [i for i, c in enumerate(text) if not _INVISIBLE.match(c)]
+    visible = _INVISIBLE.sub("", text)
+    meant, to_visible = _rewritten(visible) or (visible, lambda span: span)
+
+    def to_source(span: Span) -> Span:
+        start, end = to_visible(span)
+        return places[start], places[end - 1] + 1
+
+    return meant, to_source
+
+
+def _rewritten(text: str) -> tuple[str, Callable[[Span], Span]] | None:
+    """As ``undisguise``, for a text without invisible characters."""
     plain = text.translate(_PLAIN) if not text.isascii() and _UNPLAIN.search(text) else text
     if not _HINT.search(plain):
         return None if plain is text else (plain, lambda span: span)

@@ -220,6 +220,9 @@ def test_licences(spark, docs):
         ("ask jane at example [dot] com", "email:4:29"),
         ("jane.doe at example.com", "email:0:23"),
         ("have a look at example.com, at the dot in it, at noon.It is", ""),
+        ("jane@gmai\u04cf.com", "email:0:14"),
+        ("\U0001d423ane@\u051dork.com", "email:0:13"),
+        ("ja\u200bne@exam\u200bple.com ok", "email:0:18"),
         ("look at the dot and one two of these", ""),
         ("1.2.3.4 and 1.2.3.999", "ip:0:7"),
         (None, ""),
