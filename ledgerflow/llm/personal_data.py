@@ -201,14 +201,14 @@ def _rewritten(text: str) -> tuple[str, Callable[[Span], Span]] | None:
 
 
 def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[Span]]:
-    """Identifiers that only the rewritten text shows, without those that overlap a plain one of their kind."""
+    """Identifiers that only the rewritten text shows; one that overlaps a plain one of its kind counts if it is longer."""
     meant = undisguise(text)
     if meant is None:
         return {}
     found = {}
     for kind, find in _FINDERS.items():
         spans = map(meant[1], find(meant[0]))
-        found[kind] = [(a, b) for a, b in spans if not any(a < d and c < b for c, d in plain[kind])]
+        found[kind] = [(a, b) for a, b in spans if not any(a < d and c < b and b - a <= d - c for c, d in plain[kind])]
     return found
 
 

@@ -223,6 +223,7 @@ def test_licences(spark, docs):
         ("jane@gmai\u04cf.com", "email:0:14"),
         ("\U0001d423ane@\u051dork.com", "email:0:13"),
         ("ja\u200bne@exam\u200bple.com ok", "email:0:18"),
+        ("john (dot) smith@example.com", "email:0:28,email:11:28"),
         ("look at the dot and one two of these", ""),
         ("1.2.3.4 and 1.2.3.999", "ip:0:7"),
         (None, ""),
