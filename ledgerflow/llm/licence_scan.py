@@ -1,9 +1,9 @@
 """Licence notices in texts: which paragraphs grant or reserve rights, and of which licence family.
 
 A logistic regression over sparse word n-grams is trained on parts of known
-notices and on paragraphs of the corpus that are none. Its n-grams all hold a
-licence term, such as ``licensed`` or ``copyright``, so a paragraph without any
-term has no feature and needs no look. A family is only named if its
+notices, alone and inside other text, and on paragraphs of the corpus that are
+none, some of which use licence words in prose. It judges all words of every
+paragraph. A family is only named if its
 probability beats what the model gives to paragraphs that are no notices, and
 ``confirmed`` tells whether the words agree with a notice of that family.
 """
@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.storage import stored
+
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
@@ -48,10 +50,35 @@ NOTICES = {
     ],
     "proprietary": [
         "Copyright. All rights reserved.",
+        "All rights reserved.",
         "No part of this publication may be reproduced without the prior written permission of the copyright owner.",
     ],
+    "disclaimer": [
+        'The software is provided "as is", without warranty of any kind, express or implied.',
+        "This program is distributed in the hope that it will be useful, but without any warranty.",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability.",
+    ],
 }
-TERMS = r"licen[sc]|copyright|redistribut|permission|rights reserved|creative commons|\bcc by\b|\bgnu\b|\bgpl|\bbsd\b"
+# How texts name the licences, and how they grant them.
+NAMES = {
+    "apache": ["Apache License 2.0", "Apache 2.0", "Apache-2.0 license"],
+    "mit": ["MIT License", "MIT licence", "Expat License"],
+    "gpl": [
+        "GNU General Public License", "GPL-3.0", "GPLv2", "GPLv3", "GNU Lesser General Public License", "LGPL-2.1", "LGPL-3.0",
+        "LGPLv2.1", "LGPLv3", "GNU Affero General Public License", "AGPL-3.0", "AGPLv3",
+    ],
+    "bsd": ["BSD License", "BSD-2-Clause", "BSD 3-Clause License"],
+    "creative_commons": ["Creative Commons Attribution License", "CC BY 4.0", "CC-BY-SA-4.0", "CC BY-NC-ND 4.0", "CC0 1.0"],
+    "mozilla": ["Mozilla Public License 2.0", "MPL 2.0", "MPL-1.1"],
+}
+GRANTS = ["Released under {}.", "Licensed under the {}.", "Distributed under {}.", "Covered by the {}.", "Available under {}."]
+NO_LICENCES = ["pressure", "another name", "new rules", "old bridge", "insurance", "snow", "same roof", "version 2.0"]
+# Words of prose about licences, and words that may be a notice: such paragraphs are no examples of the unknown class.
+TERMS = r"licen[sc]|copyright|permission|warrant|patent"
+MAYBE_NOTICE = (
+    r"licen[sc]ed|(?:released|distributed|available|covered|provided) (?:under|by|as)|rights reserved|warrant(?:y|ies)|redistribut"
+    r"|hereby|written permission|copyright (?:\(c\)|©|\d)|gpl|\bmpl\b|\bmit\b|\bapache\b|\bbsd\b|\bgnu\b|mozilla|creative commons|\bcc[ -]?(?:by|0)"
+)
 # Sentences that use licence terms without being a notice.
 OTHER_USES = [
     "She renewed her driving licence last week.",
@@ -60,6 +87,10 @@ OTHER_USES = [
     "The court ruled on copyright and fair use in music.",
     "Fishing without a license is a common offence.",
     "They gave permission for the march.",
+    "The driver had no licence.",
+    "She studied physics at MIT.",
+    "An Apache helicopter landed near the village.",
+    "The washing machine was still under warranty.",
 ]
 UNKNOWN = "unknown"
 
@@ -69,42 +100,50 @@ def _tokens(text: Column) -> Column:
 
 
 def ngrams(text: Column) -> Column:
-    """The one to three word n-grams of a paragraph that hold a licence term."""
+    """All one to three word n-grams of a paragraph; repeated ones stay."""
 
     def grams(words: Column) -> Column:
-        def run(length: int) -> Column:
-            return F.transform(words, lambda _, i: F.concat_ws(" ", F.slice(words, i + 1, length)))
-
-        return F.filter(F.array_distinct(F.concat(*map(run, (1, 2, 3)))), lambda g: g.rlike(TERMS))
+        # Past the end there is no word, so the last n-grams are shorter ones again.
+        two = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+        three = F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1), F.get(words, i + 2)))
+        return F.concat(words, two, three)
 
     return F.get(F.transform(F.array(_tokens(text)), grams), F.lit(0))
 
 
 def _training(spark: SparkSession, corpus: DataFrame, most_unknown: int) -> DataFrame:
-    """Notices whole and without up to two words at either end, and paragraphs that are none."""
+    """Notices whole, without up to two words at either end and inside other text, and paragraphs that are none."""
     known = [(family, text) for family, texts in NOTICES.items() for text in texts] + [(UNKNOWN, text) for text in OTHER_USES]
-    rows = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, t in known])
+    granted = [(family, grant.format(name)) for family, names in [*NAMES.items(), (UNKNOWN, NO_LICENCES)] for name in names for grant in GRANTS]
+    rows = F.array(*[F.struct(F.lit(f).alias("family"), F.lit(t).alias("text")) for f, t in known + granted])
+    whole = spark.range(1).select(F.inline(rows))
     parts = (
-        spark.range(1).select(F.inline(rows))
-        .withColumn("w", F.split("text", " "))
+        whole.withColumn("w", F.split("text", " "))
         .withColumn("from", F.explode(F.array(*map(F.lit, (0, 1, 2)))))
         .withColumn("less", F.explode(F.array(*map(F.lit, (0, 1, 2)))))
-        .where(F.size("w") - F.col("from") - F.col("less") >= 3)
+        .where((F.size("w") - F.col("from") - F.col("less") >= 3) & ((F.col("less") == 0) | (F.size("w") > 8)))
         .select("family", F.expr("array_join(slice(w, from + 1, size(w) - from - less), ' ')").alias("text"))
     )
-    # At most ``most_unknown`` texts of the corpus, by a hash of their id; only their first terms-free paragraph counts.
-    plain = (
-        corpus.where(~F.lower("text").rlike(TERMS)).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_unknown)
-        .select(F.lit(UNKNOWN).alias("family"), F.split("text", "\n")[0].alias("text"))
-    )
-    return parts.unionByName(plain)
+    # Paragraphs of the corpus by a hash of their id: half of them, if there are as many, with licence words in prose.
+    lines = corpus.select("doc_id", F.explode(F.split("text", "\n")).alias("text"))
+    prose = lines.where(F.lower("text").rlike(TERMS) & ~F.lower("text").rlike(MAYBE_NOTICE))
+    first = corpus.select("doc_id", F.split("text", "\n")[0].alias("text")).where(~F.lower("text").rlike(f"{TERMS}|{MAYBE_NOTICE}"))
+    chosen = [
+        df.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most_unknown // 2).select(F.substring("text", 1, 2000).alias("text"))
+        for df in (prose, first)
+    ]
+    plain = stored(chosen[0].unionByName(chosen[1]), "plain_paragraphs")
+    # Notices inside other text teach that the words around a notice don't matter.
+    around = plain.withColumnRenamed("text", "other").crossJoin(F.broadcast(whole.where(F.col("family") != UNKNOWN)))
+    inside = around.where(F.pmod(F.xxhash64("other", "text"), F.lit(100)) == 0).select("family", F.concat_ws(" ", "other", "text").alias("text"))
+    return parts.unionByName(plain.select(F.lit(UNKNOWN).alias("family"), "text")).unionByName(inside)
 
 
 def _similarity(found: Column, family: str) -> Column:
     """The largest share of a notice's or of the paragraph's n-grams, whichever are fewer, that both have."""
     shares = []
-    for notice in NOTICES[family]:
-        own = ngrams(F.lit(notice))
+    for notice in [*NOTICES[family], *NAMES.get(family, [])]:
+        own = F.array_distinct(ngrams(F.lit(notice)))
         shares.append(F.size(F.array_intersect(found, own)) / F.greatest(F.least(F.size(found), F.size(own)), F.lit(1)))
     return F.greatest(*shares)
 
@@ -113,7 +152,7 @@ def _fit(training: DataFrame) -> tuple[CountVectorizerModel, LogisticRegressionM
     families = [*NOTICES, UNKNOWN]
     label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
     rows = training.select(label.cast("double").alias("label"), ngrams(F.col("text")).alias("ngrams")).coalesce(1).cache()
-    vectorizer = CountVectorizer(inputCol="ngrams", outputCol="features", binary=True, minDF=1.0).fit(rows)
+    vectorizer = CountVectorizer(inputCol="ngrams", outputCol="features", binary=True, minDF=2.0).fit(rows)
     counted = vectorizer.transform(rows)
     model = LogisticRegression(regParam=0.01, maxIter=40, family="multinomial").fit(counted)
     # The calibration: no paragraph known to be none may reach the threshold.
@@ -135,17 +174,15 @@ def scan_licences(docs: DataFrame, most_unknown: int = 500, least_similarity: fl
     corpus = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
     vectorizer, model, families, threshold = _fit(_training(docs.sparkSession, corpus, most_unknown))
     paragraphs = (
-        corpus.where(F.lower("text").rlike(TERMS))
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-        .where(F.lower("text").rlike(TERMS))
+        corpus.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
         .withColumn("ngrams", ngrams(F.col("text")))
     )
     odds = vector_to_array("probability")
-    judged = model.transform(vectorizer.transform(paragraphs)).select("doc_id", "paragraph", "ngrams", odds.alias("odds"))
+    judged = model.transform(vectorizer.transform(paragraphs)).select("doc_id", "paragraph", "text", odds.alias("odds"))
     best = F.array_max(F.slice("odds", 1, len(families) - 1))
     named = judged.withColumn("probability", best).where(F.col("probability") > threshold)
     family = F.get(F.array(*map(F.lit, families)), (F.array_position("odds", F.col("probability")) - 1).cast("int"))
-    similarity = F.coalesce(*[F.when(F.col("family") == f, _similarity(F.col("ngrams"), f)) for f in NOTICES])
+    similarity = F.coalesce(*[F.when(F.col("family") == f, _similarity(F.array_distinct(ngrams(F.col("text"))), f)) for f in NOTICES])
     return (
         named.withColumn("family", family)
         .withColumn("similarity", similarity)

@@ -210,6 +210,20 @@ def test_licences(spark, docs):
     assert [(r["doc_id"], r["paragraph"], r["family"], r["confirmed"]) for r in found] == [(900, 1, "gpl", True)]
 
 
+def test_licences_by_short_names_and_disclaimers(spark, docs):
+    """Made-up notices, one of them inside a longer text."""
+    notices = [
+        ("Released under LGPL-2.1.", "gpl"), ("Covered by the AGPLv3.", "gpl"), ("Available under CC-BY-SA-4.0.", "creative_commons"),
+        ("Distributed under MPL 2.0.", "mozilla"), ("Released under Apache 2.0.", "apache"),
+        ('The tool is provided "as is", without warranty.', "disclaimer"),
+        ("We thank all who sent us maps of the river and its old mills. Licensed under the MIT License.", "mit"),
+        ("The film was released under another name.", None), ("The council may refuse a licence to a bar.", None),
+    ]
+    more = spark.createDataFrame([(900 + i, text) for i, (text, _) in enumerate(notices)], "a long, b string")
+    found = {r["doc_id"]: r["family"] for r in licence_scan.scan_licences(docs.select("doc_id", "text").union(more)).collect()}
+    assert found == {900 + i: family for i, (_, family) in enumerate(notices) if family}
+
+
 @pytest.mark.parametrize(
     ("text", "spans"),  # made-up addresses and numbers
     [
