@@ -122,7 +122,7 @@ def test_mix(docs, empty):
 
 
 def test_mix_keeps_a_source_of_less_than_a_slot_a_shard(spark):
-    sources = source_mix.source_targets({"large": 2_000_000, "small": 200}, weights=(1.0, 1.0))
+    sources = source_mix.source_targets({"large": 1_999_252, "small": 200}, weights=(1.0, 1.0))
     slots = source_mix._slots(spark, sources, block_words=4, shard_slots=1024)
     used = {r["source_number"]: r["n"] for r in slots.groupBy("source_number").agg({"times": "sum"}).withColumnRenamed("sum(times)", "n").collect()}
     assert used[0] == pytest.approx(sources[0].target / 4, rel=0.01)
