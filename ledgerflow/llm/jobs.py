@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.llm import (
     bit_sliced_search,
+    filter_audit,
     folds,
     jaccard_join,
     language_id,
     licence_scan,
+    page_wrappers,
     personal_data,
     quality_divergence,
     quality_neighbours,
@@ -84,3 +86,13 @@ def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the smallest id among its near copies."""
     return jaccard_join.join_similar(_documents(spark, tables_dir))
+
+
+def audit_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five text filters removes in every order, per language."""
+    return filter_audit.audit_filters(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_wrappers.extract_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
