@@ -15,9 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import gcd
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.positions import with_start
@@ -28,6 +27,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_PASSES = 3
 BLOCK_WORDS = 32
 SHARD_SLOTS = 1024
+PERMUTATION_ROUNDS = 12
 
 
 @dataclass(frozen=True)
@@ -66,6 +66,21 @@ def _table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame
     return spark.range(1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
 
 
+def permuted(index: Column, size: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size - 1``, chosen by ``key``, puts ``index``.
+
+    Each round pairs the indexes that sum to a number drawn for it, and a hash of
+    the pair says whether the two change places. No step leaves the range of a
+    long, whatever the size.
+    """
+
+    def swap(at: Column, number: Column) -> Column:
+        other = F.pmod(F.pmod(F.xxhash64(key, number), size) - at, size)
+        return F.when(F.xxhash64(key, number, F.greatest(at, other)) % 2 == 0, at).otherwise(other)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index.cast("long"), swap)
+
+
 def _slots(spark: SparkSession, sources: Sequence[Source], block_words: int, shard_slots: int) -> DataFrame:
     """How often the mix uses each block: ``source_number``, ``block``, ``times``."""
     used = [s for s in sources if s.size and s.target]
@@ -93,25 +108,15 @@ def _slots(spark: SparkSession, sources: Sequence[Source], block_words: int, sha
         by_shard.select("shard", F.explode(drawn).alias("source_number")).withColumn("n", F.lit(1)).unionByName(fixed)
         .groupBy("source_number", "shard").agg(F.sum("n").alias("n"))
     )
-    # Strides near the golden section of the index range, without a common factor, scatter the blocks evenly.
-    plan = []
-    for s in used:
-        stride = max(1, int(min(0.618 * blocks[s.number], 5e8)))
-        while gcd(stride, blocks[s.number]) > 1:
-            stride += 1
-        plan.append((s.number, whole[s.number], blocks[s.number], stride))
-    planned = counts.join(F.broadcast(_table(spark, plan, "source_number int, whole bigint, blocks bigint, stride bigint")), "source_number")
-    count = F.col("whole") + F.col("n")
-    before = Window.partitionBy("source_number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    plan = [(s.number, whole[s.number], blocks[s.number]) for s in used]
+    planned = counts.join(F.broadcast(_table(spark, plan, "source_number int, whole bigint, blocks bigint")), "source_number")
+    counted = stored(planned.withColumn("count", F.col("whole") + F.col("n")).where("count > 0"), "shards")
     slot = (
-        planned.withColumn("count", count)
-        .withColumn("first", F.coalesce(F.sum("count").over(before), F.lit(0)))
-        .where("count > 0")
-        .select("source_number", "blocks", "stride", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
+        with_start(counted, ["source_number"], ["shard"], F.col("count"), shards * len(used), "first")
+        .select("source_number", "blocks", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
         .where(F.col("slot") < MOST_PASSES * F.col("blocks"))
     )
-    turn = F.pmod(F.xxhash64("source_number", F.expr("slot div blocks")), F.col("blocks"))
-    index = F.pmod(F.expr("(slot % blocks) * stride") + turn, F.col("blocks"))
+    index = permuted(F.expr("slot % blocks"), F.col("blocks"), F.struct("source_number", F.expr("slot div blocks")))
     return slot.select("source_number", index.alias("block")).groupBy("source_number", "block").agg(F.count(F.lit(1)).alias("times"))
 
 
@@ -138,7 +143,9 @@ def _drawn(rows: DataFrame, block_words: int, shard_slots: int) -> tuple[DataFra
     from_word = F.greatest(F.col("block") * block_words - F.col("start_at"), F.lit(0))
     to_word = F.least((F.col("block") + 1) * block_words - F.col("start_at"), F.col("size"))
     pieces = blocks.select("row", "source_number", "block", from_word.alias("from_word"), (to_word - from_word).alias("n_words"))
-    taken = pieces.join(_slots(spark, sources, block_words, shard_slots), ["source_number", "block"])
+    # The drawn blocks grow with the corpus, which Spark can't tell from the few numbers they are made of.
+    drawn = _slots(spark, sources, block_words, shard_slots).hint("merge")
+    taken = pieces.join(drawn, ["source_number", "block"])
     return known, taken.select("row", "from_word", "n_words", "times")
 
 
@@ -175,9 +182,13 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     ``n_chars``, if the column exists, is its length. Documents of which the
     mix takes nothing are absent; those without words never are in a mix.
     """
-    others = [c for c in docs.columns if c not in ("doc_id", "source", "text")]
-    rows = _sized(docs, "text", F.struct(F.lit(0).alias("_"), *others).alias("_others"))
-    _, drawn = _drawn(rows.drop("text", "_others"), block_words, shard_slots)
+    # Places instead of names, as the other columns may be called anything.
+    place = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    own = docs.toDF(*place.values())
+    named = own.withColumnsRenamed({place[c]: c for c in ("doc_id", "source", "text")})
+    others = [c for c in named.columns if c not in ("doc_id", "source", "text")]
+    rows = _sized(named, "text", *others)
+    _, drawn = _drawn(rows.select("row", "doc_id", "source", "size"), block_words, shard_slots)
     stretches = drawn.groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct("from_word", "n_words", "times"))).alias("parts"), F.max("times").alias("passes")
     )
@@ -188,7 +199,6 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         " p -> slice(spaced, cast(p.from_word + 1 as int), cast(p.n_words as int)))), '')"
     )
     mixed = passes.withColumn("text", text)
-    kept = {c: F.col(f"_others.`{c}`") for c in others}
-    if "n_chars" in kept:
-        kept["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return mixed.select(*[kept.get(c, F.col(c)).alias(c) for c in docs.columns])
+    if "n_chars" in place:
+        mixed = mixed.withColumn(place["n_chars"], F.length("text").cast(docs.schema["n_chars"].dataType))
+    return mixed.select(*named.columns).toDF(*docs.columns)

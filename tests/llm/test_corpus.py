@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
     bit_sliced_search,
@@ -129,6 +130,35 @@ def test_mix_keeps_a_source_of_less_than_a_slot_a_shard(spark):
     assert used[1] == pytest.approx(sources[1].target / 4, rel=0.1)
 
 
+def test_blocks_are_permuted_whatever_the_size(spark):
+    """All indexes of small ranges once each, and some of a source of 10**12 words."""
+    table = spark.range(5000).selectExpr("id % 1000 as i", "id div 1000 as pass", "array(1, 2, 7, 999, 1000)[int(id div 1000)] as size").where("i < size")
+    rows = table.select("size", source_mix.permuted(F.col("i"), F.col("size"), F.col("pass")).alias("at")).collect()
+    for size in (1, 2, 7, 999, 1000):
+        assert sorted(r["at"] for r in rows if r["size"] == size) == list(range(size))
+    size = 10**12 // source_mix.BLOCK_WORDS
+    large = spark.range(size - 1000, size).select(source_mix.permuted(F.col("id"), F.lit(size), F.lit("x")).alias("at"))
+    at = [r["at"] for r in large.collect()]
+    assert len(set(at)) == 1000 and 0 <= min(at) < size // 8 and size * 7 // 8 < max(at) < size
+
+
+def test_drawn_blocks_are_never_broadcast(spark):
+    """The blocks of 5 billion words would not fit, though Spark takes their table for a small one."""
+    sources = source_mix.source_targets({"a": 4_000_000_000, "b": 1_000_000_000})
+    drawn = source_mix._slots(spark, sources, 32, 1 << 22).hint("merge")
+    pieces = spark.range(10).selectExpr("int(id) as source_number", "id as block")
+    plan = pieces.join(drawn, ["source_number", "block"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    rows = [(i, "w " * (20 + i), f"s{i % 2}", i, str(i)) for i in range(20)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, source string, _ int, `a.b` string")
+    mixed = source_mix.mix_documents(odd, block_words=4)
+    assert mixed.columns == odd.columns
+    assert all((r["_"], r["a.b"]) == (r["doc_id"], str(r["doc_id"])) for r in mixed.collect())
+
+
 def whole_ids(text, end):
     encoder = tokens.encoder(TOKENIZER)._tokenizer
     return np.array([*encoder.encode(text or "", add_special_tokens=False).ids, end], "<u4")
