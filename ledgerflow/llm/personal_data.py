@@ -69,10 +69,10 @@ _DOT = r"(?: \ ? [\[({<] \ ? dot \ ? [\])}>] \ ? | \ dot\  | \. )"
 _DOT_BETWEEN = re.compile(_DOT, re.VERBOSE | re.IGNORECASE)
 # "at the dot in the middle" and "have a look at example.com" are prose, though they end like addresses.
 _NO_DOMAINS = frozenset("a an the this that each every one my your his her its our their which".split())
-_BEFORE_SITES = frozenset(
-    "us me him her them it you look looks looked looking available found find visit online here more page pages site sites website"
-    " hosted published posted located read see seen live works worked working shop order download is are was were be not or and".split()
-)
+# Before a domain with plain dots, "at" mostly leads to a web site. A name such as "jane.doe" or one of these words before it tells an address.
+_NAME = re.compile(r"[A-Za-z0-9._%+-]*\Z")
+_ADDRESSING = re.compile(r"(?:\b(?:e-?mail|mail|contact|write|reach|address|message|cc|send)(?: to| is)?[ :]{1,2}|[:<] ?)\Z", re.IGNORECASE)
+_PRONOUNS = frozenset("us me him her them it you one".split())
 _DISGUISES = re.compile(
     rf"""
       (?P<digits> (?<![a-z]) {_WORD} (?: [\ -]{{1,2}} {_WORD} ){{2,}} (?![a-z]) )
@@ -94,9 +94,12 @@ def _is_domain(spelled: str, before: str) -> bool:
     if "." not in spelled:
         return any(part.lower() in TOP_LEVEL_DOMAINS for part in parts[1:])
     # A capital after a full stop starts a sentence.
-    last_word = re.split(r"[^A-Za-z0-9._%+-]", before)[-1]
-    ends = any(part.lower() in TOP_LEVEL_DOMAINS and not part.istitle() for part in parts[1:])
-    return ends and last_word.lower() not in _BEFORE_SITES
+    if not any(part.lower() in TOP_LEVEL_DOMAINS and not part.istitle() for part in parts[1:]):
+        return False
+    name = _NAME.search(before)[0]
+    if re.search(r"[A-Za-z]", name) and re.search(r"[A-Za-z0-9][._+][A-Za-z0-9]|[0-9]", name):
+        return True
+    return bool(name) and name.lower() not in _PRONOUNS and bool(_ADDRESSING.search(before[: -len(name)]))
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -115,7 +118,8 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _ips(text: str) -> Iterator[Span]:
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part) <= 255 for part in parts):
             yield m.span()
 
 
@@ -207,8 +211,15 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
         return {}
     found = {}
     for kind, find in _FINDERS.items():
-        spans = map(meant[1], find(meant[0]))
-        found[kind] = [(a, b) for a, b in spans if not any(a < d and c < b and b - a <= d - c for c, d in plain[kind])]
+        known, at, found[kind] = plain[kind], 0, []
+        for a, b in map(meant[1], find(meant[0])):  # both lists are in order, so one pass compares them
+            while at < len(known) and known[at][1] <= a:
+                at += 1
+            end = at
+            while end < len(known) and known[end][0] < b:
+                end += 1
+            if all(b - a > d - c for c, d in known[at:end]):
+                found[kind].append((a, b))
     return found
 
 
@@ -260,10 +271,18 @@ def masked(text: str | None) -> str | None:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every identifier in ``text`` masked; all rows and other columns stay."""
+    """``docs`` with every identifier in ``text`` masked; all rows and other columns stay.
+
+    A null text stays null. ``n_chars``, if the column exists, becomes the new length of a text.
+    """
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:
         return texts.map(masked)
 
-    return docs.withColumn("text", mask("text"))
+    # Places instead of names, as the other columns may be called anything.
+    place = {name: f"c{i}" for i, name in enumerate(docs.columns)}
+    out = docs.toDF(*place.values()).withColumn(place["text"], mask(place["text"]))
+    if "n_chars" in place:
+        out = out.withColumn(place["n_chars"], F.coalesce(F.length(place["text"]), place["n_chars"]).cast(docs.schema["n_chars"].dataType))
+    return out.toDF(*docs.columns)

@@ -1,8 +1,10 @@
 """Corpus operators on small made-up documents, against brute force or exact round trips."""
 
+import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -270,9 +272,62 @@ def test_licences_by_short_names_and_disclaimers(spark, docs):
         ("john (dot) smith@example.com", "email:0:28,email:11:28"),
         ("look at the dot and one two of these", ""),
         ("1.2.3.4 and 1.2.3.999", "ip:0:7"),
+        ("1.2.3." + "0" * 5000 + "1", "ip:0:5007"),
+        ("1.2.3." + "9" * 5000, ""),
+        ("The team at google.com. We stayed at booking.com. Prices at walmart.com fell. Contact us at example.com", ""),
+        ("email jane at example.com", "email:6:25"),
         (None, ""),
     ],
 )
 def test_personal_data(spark, text, spans):
     table = spark.createDataFrame([(1, text)], "doc_id long, text string")
     assert personal_data.find_personal_data(table).first()["spans"] == spans
+
+
+# The plain patterns, as they are defined; matches that fail a test are dropped without looking for shorter ones.
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+    "card": r"[0-9](?:[\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def passes(kind, found):
+    digits = [int(c) for c in found if c.isdigit()]
+    if kind == "card":
+        total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        return 16 <= len(digits) <= 19 and total % 10 == 0
+    return {"email": True, "ip": all(int(p) <= 255 for p in found.split(".")) if kind == "ip" else True, "phone": 8 <= len(digits) <= 15}[kind]
+
+
+def test_plain_personal_data_equals_its_patterns(spark):
+    """Made-up strings of the characters that identifiers consist of."""
+    rng = random.Random(8)
+    pieces = ["4111 1111 1111 1111", "@", ".", "a@b.c", "1.2.3.4", "+1 (23) 4567-89", " ", "-", "0", "25", "9" * 5, "x", "+", "\n", "é", "("]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 40))) for _ in range(400)]
+    got = {r["doc_id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        spans = [(kind, m.span()) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if passes(kind, m[0])]
+        written = ",".join(f"{kind}:{a}:{b}" for kind, (a, b) in spans)
+        assert got[i]["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+        assert [got[i][f"n_{kind}"] for kind in PATTERNS] == [sum(k == kind for k, _ in spans) for kind in PATTERNS]
+
+
+def test_many_addresses_take_linear_time():
+    """Made-up addresses; doubling them would take four times as long if all were compared with each other."""
+
+    def seconds(n):
+        text = "you [at] example.com " + "a.b@example.com " * n
+        plain, start = personal_data.plain_spans(text), time.perf_counter()
+        assert personal_data.disguised_spans(text, plain)["email"] == [(0, 20)]
+        return time.perf_counter() - start
+
+    assert min(seconds(40_000) for _ in range(3)) < 10 * min(seconds(10_000) for _ in range(3))
+
+
+def test_masking_keeps_rows_and_columns(spark):
+    """One made-up address."""
+    rows = [(1, "mail a@b.example now", 20, 7), (2, None, 0, 8), (3, "", 0, 9)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string, n_chars int, `a.b` int"))
+    assert [tuple(r) for r in masked.orderBy("doc_id").collect()] == [(1, "mail <EMAIL> now", 16, 7), (2, None, 0, 8), (3, "", 0, 9)]
