@@ -28,14 +28,16 @@ def assign_ids(
     name: str = "id",
     existing_col: str = "id",
     buckets: int | None = None,
+    above: int = 0,
 ) -> DataFrame:
-    """Add ``name`` to ``new_rows``, above every id in ``existing``.
+    """Add ``name`` to ``new_rows``, above ``above`` and every id in ``existing``.
 
-    ``key`` must identify a new row (rows equal in it may swap ids).
+    ``key`` must identify a new row (rows equal in it may swap ids). ``above``
+    keeps clear of ids that no row has but something still names.
     """
     spark = new_rows.sparkSession
     count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = existing.select(F.coalesce(F.max(existing_col), F.lit(0)).cast("long")).scalar()
+    base = existing.select(F.greatest(F.max(existing_col), F.lit(above)).cast("long")).scalar()
     keyed = new_rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*key), F.lit(count)).cast("int"))
     numbered = keyed.withColumn(
         _POSITION,

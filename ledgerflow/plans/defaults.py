@@ -14,6 +14,8 @@ from ledgerflow.functions.dates import Period
 REPORT_PERIOD = Period(dt.date(2024, 7, 1), dt.date(2024, 9, 30))
 # The daily import-then-report job reports on the second half of the year.
 DAILY_PERIOD = Period(dt.date(2024, 7, 1), dt.date(2024, 12, 31))
+# All years of the ledgers.
+WHOLE_PERIOD = Period(dt.date(2022, 1, 1), dt.date(2024, 12, 31))
 # Worklists end on this day and reach back three calendar months.
 WORKLIST_END = dt.date(2024, 9, 15)
 WORKLIST_MONTHS = 3

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import upkeep
+from ledgerflow.operators import entries, references, suggestions, upkeep
+from ledgerflow.plans import defaults
 from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
 from ledgerflow.sources.tables import read_ledgers, read_table
@@ -57,3 +60,22 @@ def merge_duplicate_debits(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.coalesce("named_by", F.lit(0)).cast("long").alias("named_by"),
         )
     )
+
+
+def audit_after_edits(spark: SparkSession, tables_dir: str, today: dt.date = defaults.TODAY) -> DataFrame:
+    """Apply all entry requests to new tables, then list every broken reference and disagreeing link."""
+    location = new_location(spark, "audit_after_edits")
+    ledgers, requests = read_ledgers(spark, tables_dir), read_table(spark, tables_dir, "entry_requests")
+    judged = materialize(entries.judge_entries(requests, ledgers, today), location, "judged_requests")
+    entered = entries.apply_entries(judged, ledgers, references.highest_named_id(ledgers, requests))
+    new = materialize_all({"tx_categories": entered.categories, "manual_transactions": entered.manual, "loans": entered.loans}, location)
+    return references.broken_references(
+        ledgers.with_tables(categories=new["tx_categories"], manual=new["manual_transactions"], loans=new["loans"])
+    )
+
+
+def suggest_repayment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bank debit that probably paid each unlinked card repayment."""
+    return suggestions.suggest_repayment_links(
+        read_table(spark, tables_dir, "credit_card_transactions"), read_table(spark, tables_dir, "debit_transactions")
+    )
