@@ -7,11 +7,15 @@ scheduled deployment starts the same streams with a 60-second trigger.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.plans import defaults
 from ledgerflow.session import new_location
-from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.tables import read_ledgers, read_table
 from ledgerflow.streaming import ingest_stream as stream
+from ledgerflow.streaming import live_totals
 
 
 def stream_ingest_debits(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,3 +49,26 @@ def stream_ingest_cards(spark: SparkSession, tables_dir: str, output_dir: str |
     )
     query.awaitTermination()
     return stream.final_cards(spark, f"{location}/tables", initial)
+
+
+def live_category_totals(
+    spark: SparkSession,
+    tables_dir: str,
+    months: tuple[str | dt.date, str | dt.date] = defaults.BACKFILL,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The monthly category totals after the stream has loaded every landed file."""
+    location = output_dir or new_location(spark, "live_category_totals")
+    query = live_totals.start_live_totals(
+        spark,
+        stream.LandingSource(f"{tables_dir}/tab_files*.parquet"),
+        stream.LandingSource(f"{tables_dir}/mt940_files*.parquet"),
+        stream.LandingSource(f"{tables_dir}/card_statement_records*.parquet"),
+        read_ledgers(spark, tables_dir),
+        f"{location}/tables",
+        f"{location}/checkpoint",
+        months,
+        available_now=True,
+    )
+    query.awaitTermination()
+    return live_totals.category_totals(spark, f"{location}/tables")

@@ -7,26 +7,21 @@ received, against the table left by the previous batch:
 
 * the debit stream reads TAB and MT940 landing files together, so one query
   is the only writer of the debit table. Debits are only ever appended, so a
-  batch writes just the rows it adds; the table is the stored rows plus the
-  additions of every committed batch, and no batch rewrites the table;
+  batch writes just the rows it adds; the table is the stored rows plus these;
 * the card stream upserts card deliveries. A batch writes only the rows of
   the keys it touches, tagged with its epoch; the table is, per key, the row
   of the latest epoch holding it, else the stored row. Each row keeps the
   delivery time of its import, so a delivery older than one already applied
   in an earlier batch does not overwrite it.
 
-Every batch writes to ``<output>/epoch=<n>/attempt=<id>`` and reads only
-*complete* epochs before its own, so a replayed batch (after a crash between
-the write and the checkpoint commit) recomputes the same result into a new
-attempt folder; readers take one complete attempt per epoch, and nothing is
-overwritten or deleted. The checkpoint records which landing files were
-consumed, so a restart neither skips a file nor reads one twice.
+Each batch leaves a new version of its table (``ledgerflow.streaming.versions``),
+so a replayed batch changes nothing, and what a batch reads and writes does not
+grow with the number of batches before it. The checkpoint records which landing
+files were consumed, so a restart neither skips a file nor reads one twice.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow import schemas
 from ledgerflow.operators import ingest
 from ledgerflow.sources import landing, statements
+from ledgerflow.streaming.versions import Attempt, Version, latest_version
 
 ADDED_DEBITS = "added_debits"
 CARD_CHANGES = "card_changes"
 STATUS_TABLE = "file_status"
-_EPOCH = re.compile(r"^epoch=(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -58,7 +53,7 @@ class LandingSource:
     raw: bool = False
 
 
-def _read_stream(spark: SparkSession, source: LandingSource, schema, max_files: int | None) -> DataFrame:
+def read_stream(spark: SparkSession, source: LandingSource, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.option("pathGlobFilter", source.file_glob)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -74,108 +69,59 @@ def _read_stream(spark: SparkSession, source: LandingSource, schema, max_files:
     )
 
 
-# ---------------------------------------------------------------- versioned output
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _complete_attempt(spark: SparkSession, epoch_dir: str, table: str) -> str | None:
-    fs, path = _fs(spark, epoch_dir)
-    jvm = spark.sparkContext._jvm
-    for status in fs.listStatus(path):
-        attempt = str(status.getPath().toString())
-        marker = jvm.org.apache.hadoop.fs.Path(f"{attempt}/{table}.parquet/_SUCCESS")
-        if fs.exists(marker):
-            return attempt
-    return None
-
-
-def complete_attempts(spark: SparkSession, output_dir: str, table: str, before: int | None = None) -> list[str]:
-    """One complete attempt folder per epoch (below ``before``) holding ``table``,
-    oldest epoch first."""
-    fs, path = _fs(spark, output_dir)
-    if not fs.exists(path):
-        return []
-    epochs = []
-    for status in fs.listStatus(path):
-        match = _EPOCH.match(str(status.getPath().getName()))
-        if match and (before is None or int(match.group(1)) < before):
-            epochs.append((int(match.group(1)), str(status.getPath().toString())))
-    attempts = []
-    for _, epoch_dir in sorted(epochs):
-        attempt = _complete_attempt(spark, epoch_dir, table)
-        if attempt is not None:
-            attempts.append(attempt)
-    return attempts
+STATUS_SCHEMA = (
+    "format string, file_path string, delivered_at timestamp, entries bigint, accepted boolean, reason string"
+)
 
 
 def read_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    """File status rows of every complete epoch, one attempt per epoch."""
-    fs, path = _fs(spark, output_dir)
-    paths = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            if _EPOCH.match(str(status.getPath().getName())):
-                attempt = _complete_attempt(spark, str(status.getPath().toString()), STATUS_TABLE)
-                if attempt is not None:
-                    paths.append(f"{attempt}/{STATUS_TABLE}.parquet")
-    if not paths:
-        return spark.createDataFrame([], "format string, file_path string, delivered_at timestamp, "
-                                         "entries bigint, accepted boolean, reason string")
-    return spark.read.parquet(*paths)
+    """What became of every landed item so far, once each."""
+    paths = latest_version(spark, output_dir).paths(STATUS_TABLE)
+    return spark.read.schema(STATUS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATUS_SCHEMA)
+
+
+def add_status(attempt: Attempt, tab: DataFrame | None = None, mt940: DataFrame | None = None, cards: DataFrame | None = None) -> None:
+    """Store the status of a batch's parsed items."""
+    spark = attempt.spark
+    no_text, no_cards = spark.createDataFrame([], schemas.TAB_FILES), spark.createDataFrame([], schemas.CARD_STATEMENT_RECORDS)
+    status = ingest.statement_file_status(
+        statements.tab_files_parsed(no_text) if tab is None else tab,
+        statements.mt940_files_parsed(no_text) if mt940 is None else mt940,
+        statements.card_deliveries_parsed(no_cards) if cards is None else cards,
+    )
+    attempt.add(status, STATUS_TABLE)
 
 
-def _attempt_dir(output_dir: str, epoch: int) -> str:
-    return f"{output_dir.rstrip('/')}/epoch={epoch:012d}/attempt={uuid.uuid4().hex}"
+# ---------------------------------------------------------------- debit stream
 
 
-def _write(df: DataFrame, attempt: str, table: str) -> DataFrame:
-    path = f"{attempt}/{table}.parquet"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _debits(spark: SparkSession, version: Version, initial: DataFrame) -> DataFrame:
+    table, paths = initial.select(*schemas.DEBITS.fieldNames()), version.paths(ADDED_DEBITS)
+    return table.unionByName(spark.read.schema(schemas.DEBITS).parquet(*paths)) if paths else table
 
 
-# ---------------------------------------------------------------- debit stream
+def debit_table(spark: SparkSession, output_dir: str, initial: DataFrame) -> DataFrame:
+    """The debit table as the stream has built it: the stored rows plus all additions."""
+    return _debits(spark, latest_version(spark, output_dir), initial)
 
 
-def debit_table(
-    spark: SparkSession, output_dir: str, initial: DataFrame, before: int | None = None
-) -> DataFrame:
-    """The debit table as the stream has built it: the stored rows plus the
-    additions of every complete epoch (below ``before``)."""
-    table = initial.select(*schemas.DEBITS.fieldNames())
-    paths = [f"{a}/{ADDED_DEBITS}.parquet" for a in complete_attempts(spark, output_dir, ADDED_DEBITS, before)]
-    if paths:
-        table = table.unionByName(spark.read.schema(schemas.DEBITS).parquet(*paths))
-    return table
+def load_debits(attempt: Attempt, tab_files: DataFrame, mt940_files: DataFrame, initial: DataFrame, above: int = 0) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the debits that landed files add (ids over ``above``); returns them and the parsed TAB and MT940 files."""
+    tab = attempt.write(statements.tab_files_parsed(tab_files), "parsed_tab")
+    mt940 = attempt.write(statements.mt940_files_parsed(mt940_files), "parsed_mt940")
+    rows = attempt.write(ingest.tab_debit_rows(tab).unionByName(ingest.mt940_debit_rows(mt940)), "debit_batch")
+    stored = _debits(attempt.spark, attempt.before, initial)
+    return attempt.add(ingest.added_debits(stored, rows, above), ADDED_DEBITS), tab, mt940
 
 
 def _debit_batch(initial: DataFrame, output_dir: str):
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        attempt = _attempt_dir(output_dir, epoch)
-        stored = debit_table(spark, output_dir, initial, before=epoch)
-        arrived = _write(batch, attempt, "landing")
-        tab = _write(
-            statements.tab_files_parsed(arrived.filter(F.col("format") == "tab").drop("format")),
-            attempt,
-            "parsed_tab",
-        )
-        mt940 = _write(
-            statements.mt940_files_parsed(arrived.filter(F.col("format") == "mt940").drop("format")),
-            attempt,
-            "parsed_mt940",
-        )
-        rows = _write(
-            ingest.tab_debit_rows(tab).unionByName(ingest.mt940_debit_rows(mt940)), attempt, "debit_batch"
-        )
-        _write(ingest.added_debits(stored, rows), attempt, ADDED_DEBITS)
-        no_cards = statements.card_deliveries_parsed(spark.createDataFrame([], schemas.CARD_STATEMENT_RECORDS))
-        _write(ingest.statement_file_status(tab, mt940, no_cards), attempt, STATUS_TABLE)
+        attempt = Attempt(batch.sparkSession, output_dir, epoch + 1)
+        arrived = attempt.write(batch, "landing")
+        tab, mt940 = (arrived.filter(F.col("format") == name).drop("format") for name in ("tab", "mt940"))
+        _, tab, mt940 = load_debits(attempt, tab, mt940, initial)
+        add_status(attempt, tab=tab, mt940=mt940)
+        attempt.complete()
 
     return process
 
@@ -196,8 +142,8 @@ def start_debit_stream(
     With ``available_now`` it processes every landed file and stops; otherwise
     it polls every ``interval``.
     """
-    tab = _read_stream(spark, tab_source, schemas.TAB_FILES, max_files_per_trigger)
-    mt940 = _read_stream(spark, mt940_source, schemas.MT940_FILES, max_files_per_trigger)
+    tab = read_stream(spark, tab_source, schemas.TAB_FILES, max_files_per_trigger)
+    mt940 = read_stream(spark, mt940_source, schemas.MT940_FILES, max_files_per_trigger)
     arriving = tab.withColumn("format", F.lit("tab")).unionByName(mt940.withColumn("format", F.lit("mt940")))
     writer = arriving.writeStream.foreachBatch(_debit_batch(initial_debits, output_dir)).option(
         "checkpointLocation", checkpoint_dir
@@ -250,45 +196,50 @@ def upsert_cards_tracked(stored: DataFrame, card_parsed: DataFrame) -> DataFrame
 _EPOCH_COL = "_epoch"
 
 
-def card_table(spark: SparkSession, output_dir: str, initial: DataFrame, before: int | None = None) -> DataFrame:
-    """The card table as the stream has built it (with the delivery time of
-    each row's import): per key the row of the latest complete epoch holding
-    it (below ``before``), else the stored row."""
+def _latest(changes: DataFrame) -> DataFrame:
+    """Per card key, the row of the latest epoch."""
+    key = list(schemas.CARD_KEY)
+    row = F.struct(*[c for c in changes.columns if c not in key])
+    return changes.groupBy(*key).agg(F.max_by(row, F.col(_EPOCH_COL)).alias("_row")).select(*key, "_row.*")
+
+
+def current_cards(
+    spark: SparkSession, version: Version, initial: DataFrame, wanted: DataFrame | None = None
+) -> DataFrame:
+    """The cards of a version, with the delivery time of each row's import; only those that match ``wanted``, if given.
+
+    ``wanted`` holds distinct values of columns that loading never changes, so it
+    is applied before stored and changed rows are put together.
+    """
     base = initial if DELIVERY in initial.columns else initial.withColumn(DELIVERY, F.lit(None).cast("timestamp"))
     base = base.select(*schemas.CARDS.fieldNames(), DELIVERY)
-    paths = [f"{a}/{CARD_CHANGES}.parquet" for a in complete_attempts(spark, output_dir, CARD_CHANGES, before)]
-    if not paths:
+    paths = version.paths(CARD_CHANGES)
+    changes = spark.read.parquet(*paths) if paths else None
+    if wanted is not None:
+        base = base.join(wanted, wanted.columns, "left_semi")
+        changes = changes and changes.join(wanted, wanted.columns, "left_semi")
+    if changes is None:
         return base
+    latest = _latest(changes).drop(_EPOCH_COL)
     key = list(schemas.CARD_KEY)
-    changes = spark.read.parquet(*paths)
-    latest = changes.groupBy(*key).agg(
-        F.max_by(F.struct(*[c for c in base.columns if c not in key]), F.col(_EPOCH_COL)).alias("_row")
-    ).select(*key, "_row.*")
     return latest.unionByName(base.join(latest.select(*key), key, "left_anti"))
 
 
+def load_cards(attempt: Attempt, deliveries: DataFrame, initial: DataFrame, epoch: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the card rows that landed deliveries change; returns them, the same rows before, and the parsed deliveries."""
+    parsed = attempt.write(statements.card_deliveries_parsed(deliveries), "parsed_cards")
+    touched = ingest.card_batch_rows(parsed).select(*schemas.CARD_KEY).dropDuplicates()
+    before = current_cards(attempt.spark, attempt.before, initial, touched)
+    changed = upsert_cards_tracked(before, parsed).withColumn(_EPOCH_COL, F.lit(epoch))
+    return attempt.add(changed, CARD_CHANGES, _latest), before, parsed
+
+
 def _card_batch(initial: DataFrame, output_dir: str):
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        attempt = _attempt_dir(output_dir, epoch)
-        arrived = _write(batch, attempt, "landing")
-        parsed = _write(statements.card_deliveries_parsed(arrived), attempt, "parsed_cards")
-        # Only the current rows of the keys this batch touches are needed.
-        key = list(schemas.CARD_KEY)
-        touched = ingest.card_batch_rows(parsed).select(*key)
-        current = card_table(spark, output_dir, initial, before=epoch).join(
-            touched.dropDuplicates(), key, "left_semi"
-        )
-        changed = upsert_cards_tracked(current, parsed).withColumn(_EPOCH_COL, F.lit(epoch))
-        _write(changed, attempt, CARD_CHANGES)
-        empty = spark.createDataFrame([], schemas.TAB_FILES)
-        _write(
-            ingest.statement_file_status(
-                statements.tab_files_parsed(empty), statements.mt940_files_parsed(empty), parsed
-            ),
-            attempt,
-            STATUS_TABLE,
-        )
+        attempt = Attempt(batch.sparkSession, output_dir, epoch + 1)
+        _, _, parsed = load_cards(attempt, attempt.write(batch, "landing"), initial, epoch)
+        add_status(attempt, cards=parsed)
+        attempt.complete()
 
     return process
 
@@ -304,7 +255,7 @@ def start_card_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the card loading stream, the only writer of the card table."""
-    records = _read_stream(spark, card_source, schemas.CARD_STATEMENT_RECORDS, max_files_per_trigger)
+    records = read_stream(spark, card_source, schemas.CARD_STATEMENT_RECORDS, max_files_per_trigger)
     writer = records.writeStream.foreachBatch(_card_batch(initial_cards, output_dir)).option(
         "checkpointLocation", checkpoint_dir
     )
@@ -314,4 +265,4 @@ def start_card_stream(
 
 def final_cards(spark: SparkSession, output_dir: str, initial: DataFrame) -> DataFrame:
     """The card table as the stream left it, without its delivery bookkeeping."""
-    return card_table(spark, output_dir, initial).drop(DELIVERY)
+    return current_cards(spark, latest_version(spark, output_dir), initial).drop(DELIVERY)
