@@ -6,10 +6,10 @@ turns them into patterns, lists of lengths that share a sequence, each with
 the number of sequences that use it. Spark then numbers the pieces of each
 length and gives every piece its place in the patterns by a join.
 
-Patterns are found by exact complement: for the longest pieces left, the gap
-is looked up among single lengths, sums of two and sums of three, and a
-combination that fills it exactly is used as often as its pieces last. What no
-combination fills goes, longest first, where it leaves the least space.
+Patterns are found by exact complement: the gap that a piece leaves is looked up
+among single lengths, sums of two and sums of three, and a combination that
+fills it exactly is used as often as its pieces last. What no combination fills
+goes, longest first, where it leaves the least space.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from ledgerflow.llm.positions import with_start
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.tokens import encode_all
 
+Pattern = tuple[tuple[int, ...], int]
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
@@ -61,54 +62,69 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def packing_patterns(counts: Mapping[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """``(lengths, sequences)`` pairs that use up ``counts`` (pieces by length)."""
+def _exact_fills(counts: Mapping[int, int], capacity: int, most: int) -> tuple[list[Pattern], Counter[int]]:
+    """Sequences that combinations of up to ``most`` pieces fill exactly beside a longer one, and the pieces left.
+
+    All single fills come first, as pairs would use up pieces that longer ones
+    need, and pairs come before triples for the same reason.
+    """
     left = Counter({length: n for length, n in counts.items() if n})
-    patterns: list[tuple[tuple[int, ...], int]] = []
-    unfilled: list[tuple[int, int]] = []
+    patterns: list[Pattern] = []
 
-    def use(lengths: tuple[int, ...]) -> bool:
+    def use(*lengths: int) -> None:
         need = Counter(lengths)
-        times = min(left[length] // n for length, n in need.items())
-        if times:
+        if times := min(left[length] // n for length, n in need.items()):
             left.subtract({length: n * times for length, n in need.items()})
             patterns.append((lengths, times))
-        return times > 0
-
-    def pair(total: int, most: int) -> tuple[int, int] | None:
-        """Two lengths left, the longer one at most ``most``, that sum to ``total``."""
-        for a in range(min(total - 1, most), (total - 1) // 2, -1):
-            if left[a] and left[total - a] > (a == total - a):
-                return a, total - a
-        return None
-
-    for longest in sorted(left, reverse=True):
-        while left[longest]:
-            left[longest] -= 1  # one piece is set aside while its complement is looked up
-            gap, found = capacity - longest, None
-            if gap == 0:
-                found = ()
-            elif left[gap]:
-                found = (gap,)
-            elif two := pair(gap, longest):
-                found = two
-            else:
-                for a in range(min(gap - 2, longest), (gap - 1) // 3, -1):
-                    if left[a]:
-                        left[a] -= 1
-                        two = pair(gap - a, a)
-                        left[a] += 1
-                        if two:
-                            found = (a, *two)
-                            break
-            left[longest] += 1
-            if found is None or not use((longest, *found)):
-                unfilled.append((longest, left[longest]))
-                left[longest] = 0
-    return patterns + _best_fit(unfilled, capacity)
-
-
-def _best_fit(pieces: list[tuple[int, int]], capacity: int) -> list[tuple[tuple[int, ...], int]]:
+
+    lengths = sorted(left, reverse=True)
+    for longest in lengths:
+        if longest == capacity:
+            use(longest)
+        elif left[longest] and left[capacity - longest] and capacity - longest <= longest:
+            use(longest, capacity - longest)
+
+    # The pairs of every sum, the most equal ones first. A triple is a length and the sum of a pair.
+    pairs: dict[int, list[tuple[int, int]]] = {}
+    still = [length for length in lengths if left[length]] if most > 1 else []
+    for at, a in enumerate(reversed(still)):
+        for b in still[len(still) - 1 - at :]:
+            if a + b < capacity:
+                pairs.setdefault(a + b, []).append((a, b))
+    for longest in still:
+        for a, b in pairs.get(capacity - longest, ()):
+            if a <= longest and left[longest] and left[a] and left[b]:
+                use(longest, a, b)
+    for longest in still if most > 2 else []:
+        for a in still:
+            if a <= longest and left[longest]:
+                for b, c in pairs.get(capacity - longest - a, ()):
+                    if b <= a and left[longest] and left[a] and left[b] and left[c]:
+                        use(longest, a, b, c)
+    return patterns, left
+
+
+def packing_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """``(lengths, sequences)`` pairs that use up ``counts`` (pieces by length).
+
+    Exact fills of two or three pieces can save sequences or cost some, which
+    depends on the lengths. So the packing with the fewest sequences is taken of
+    those that allow fills of one, two and three pieces.
+    """
+    best, fewest = [], None
+    least = -(-sum(length * n for length, n in counts.items()) // capacity)
+    for most in (1, 2, 3):
+        patterns, left = _exact_fills(counts, capacity, most)
+        patterns += _best_fit(sorted(((length, n) for length, n in left.items() if n), reverse=True), capacity)
+        used = sum(times for _, times in patterns)
+        if fewest is None or used < fewest:
+            best, fewest = patterns, used
+        if fewest == least:
+            break
+    return best
+
+
+def _best_fit(pieces: list[tuple[int, int]], capacity: int) -> list[Pattern]:
     """Places ``(length, count)``, longest first, where each leaves the least space."""
     by_gap: dict[int, list[tuple[tuple[int, ...], int]]] = {}
     for length, count in pieces:

@@ -185,16 +185,44 @@ def test_token_files_round_trip(docs, empty):
 
 
 def test_packing(docs, empty):
+    """Every document is cut as it should be, and the pieces of a sequence follow each other without gaps."""
     rows = sequence_packing.pack_sequences(sequence_packing.token_pieces(docs, TOKENIZER, capacity=64), capacity=64).collect()
-    ends = {}
+    ends, pieces = {}, {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
         assert r["offset"] == ends.get(r["sequence_id"], 0)
         ends[r["sequence_id"]] = r["offset"] + r["length"]
+        pieces.setdefault(r["doc_id"], set()).add((r["piece"], r["start"], r["length"], r["ids_crc32"]))
     assert max(ends.values()) <= 64
     assert len(ends) <= 1.1 * sum(r["length"] for r in rows) / 64 + 1
+    for r in docs.collect():
+        ids = whole_ids(r["text"], 2)
+        starts = [0, *range((len(ids) - 1) % 64 + 1, len(ids), 64)]
+        cuts = [ids[a:b] for a, b in zip(starts, [*starts[1:], len(ids)], strict=True)]
+        assert pieces[r["doc_id"]] == {(i, a, len(cut), zlib.crc32(cut.tobytes())) for i, (a, cut) in enumerate(zip(starts, cuts, strict=True))}
+    assert len(rows) == sum(len(pieces[r["doc_id"]]) for r in docs.collect())
     assert sequence_packing.pack_sequences(sequence_packing.token_pieces(empty, TOKENIZER)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "lengths",
+    [lambda r: r.randint(1, 1024), lambda r: r.randint(200, 699), lambda r: min(1024, int(r.expovariate(1 / 120)) + 1), lambda r: r.randint(300, 360)],
+)
+def test_packing_needs_no_more_sequences_than_best_fit(lengths):
+    rng = random.Random(6)
+    counts = {}
+    for _ in range(30_000):
+        length = lengths(rng)
+        counts[length] = counts.get(length, 0) + 1
+    patterns, used = sequence_packing.packing_patterns(counts, 1024), {}
+    for pattern, times in patterns:
+        assert sum(pattern) <= 1024
+        for length in pattern:
+            used[length] = used.get(length, 0) + times
+    assert used == counts
+    alone = sequence_packing._best_fit(sorted(counts.items(), reverse=True), 1024)
+    assert sum(n for _, n in patterns) <= sum(n for _, n in alone)
+
+
 def test_similar_documents(docs, empty):
     sets = {}
     for r in docs.collect():
