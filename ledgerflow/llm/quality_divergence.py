@@ -1,29 +1,25 @@
 """Quality rules by divergence from how a language usually looks.
 
-For each document two histograms are taken: of character classes and of common
-words. Summed over all documents of a language they are its references. A
-document is kept if its histograms are near to those of some language, by
-Jensen-Shannon distance (0 the same, 1 nothing in common). Few words stray from
-their language by chance, so short texts may be further from its common words.
+A language's most frequent short words are learned from all its documents. For
+each document two histograms are taken: of character classes and of these words.
+Summed over all documents of a language they are its references. A document is
+kept if both its histograms are near to those of one language, by Jensen-Shannon
+distance (0 the same, 1 nothing in common). Few words stray from their language
+by chance, so short texts may be further from its common words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 from ledgerflow.llm.text_columns import SPACE, SPACE_CLASS, words
 
-# The most frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to a in that is was for it with "
-    "der die und das den von zu mit sich des auf für "
-    "de la le et les en un du une que est pour "
-    "el y los se del las por con no su para es"
-).split()
+COMMON_WORDS = 12  # for each language
+LONGEST_COMMON_WORD = 5
 LEAST_WORDS = 50
 MOST_CLASS_DISTANCE = 0.27
 MOST_COMMON_DISTANCE = 0.2
@@ -54,9 +50,21 @@ def _covered_words(hashes: Column) -> Column:
     return _with(_with(placed, starts), covered)
 
 
-def text_measures(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The ``COMMON_WORDS`` most frequent short words of each ``lang``, in lower case."""
+    found = docs.where("lang is not null").select(F.col("lang").cast("string"), F.explode(words(F.col("text"))).alias("word"))
+    short = found.where(F.length("word") <= LONGEST_COMMON_WORD).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    letters = short.where(F.col("word").rlike(r"^\p{L}+$")).groupBy("lang", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    out: dict[str, list[str]] = {}
+    for r in letters.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).orderBy("lang", "rank").collect():
+        out.setdefault(r["lang"], []).append(r["word"])
+    return out
+
+
+def text_measures(docs: DataFrame, common_words: Sequence[str]) -> DataFrame:
     """Counts and histograms of every whole text; a null text counts as empty."""
-    spelled = [*COMMON_WORDS, *(w.capitalize() for w in COMMON_WORDS)]
+    spelled = [*common_words, *(w.capitalize() for w in common_words)]
     base = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     # Each step removes one class of characters; what it shortens the text by is their number.
     steps = [
@@ -75,7 +83,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     df = df.withColumns({"lines": lines, "common": common, "windows": windows})
     repeated = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _covered_words(F.col("windows"))).otherwise(0)
     counts = _with(
-        F.col("common"), lambda own: F.array(*[F.size(own) - F.size(F.array_remove(own, w)) for w in COMMON_WORDS], F.size("words") - F.size(own))
+        F.col("common"), lambda own: F.array(*[F.size(own) - F.size(F.array_remove(own, w)) for w in common_words], F.lit(0))
     )
     return df.select(
         "doc_id",
@@ -113,30 +121,39 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Returns a row per row with the counts, ``base_failed`` (fewer than
     ``LEAST_WORDS`` words, or too large a part of them in repeated windows of
-    three), ``kept`` and the distances behind it, each to the nearest language
-    (null for a text without characters). Documents without a language are
-    judged but add to no reference.
+    three), ``kept`` and the distances behind it, both to the language that fits
+    best (null for a text without words). A null or empty text has no words, so
+    it fails. Documents without a language are judged but add to no reference;
+    if none has one, only the base rules decide.
     """
-    measures = stored(text_measures(docs), "measures")
-    sizes = {"classes": 7, "common": len(COMMON_WORDS) + 1}
+    by_language = common_words(docs)
+    every = sorted({word for own in by_language.values() for word in own})
+    measures = stored(text_measures(docs, every), "measures")
+    sizes = {"classes": 7, "common": len(every)}
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}_{i}") for name, size in sizes.items() for i in range(size)]
     # One row per language.
-    languages = measures.where("lang is not null and n_words > 0").groupBy("lang").agg(*sums).collect()
-    totals = {"classes": "n_chars", "common": "n_words"}
-    nearest = {}
-    for name, size in sizes.items():
-        references = [[r[f"{name}_{i}"] for i in range(size)] for r in languages]
-        distances = [_distance(F.col(name), F.col(totals[name]), [n / sum(counts) for n in counts]) for counts in references]
-        nearest[name] = F.array_min(F.array(*distances)) if distances else F.lit(None).cast("double")
+    languages = measures.where("lang is not null and n_words > 0").groupBy("lang").agg(
+        F.sum("n_chars").alias("n_chars"), F.sum("n_words").alias("n_words"), *sums
+    )
+    fits = []
+    for r in languages.collect():
+        own = [every.index(word) for word in by_language.get(r["lang"], [])]
+        counts = [r[f"common_{i}"] for i in own]
+        classes = _distance(F.col("classes"), F.col("n_chars"), [r[f"classes_{i}"] / r["n_chars"] for i in range(7)])
+        known = F.array(*[F.get("common", F.lit(i)) for i in own]) if own else F.array().cast("array<int>")
+        # The last share is that of all other words.
+        histogram = _with(known, lambda k: F.array_append(k, F.col("n_words").cast("int") - F.aggregate(k, F.lit(0), lambda a, b: a + b)))
+        shares = [n / r["n_words"] for n in [*counts, r["n_words"] - sum(counts)]]
+        common = _distance(histogram, F.col("n_words"), shares)
+        misfit = F.greatest(classes / MOST_CLASS_DISTANCE, common / _most_common_distance(F.col("n_words")))
+        fits.append(F.struct(misfit.alias("misfit"), classes.alias("classes"), common.alias("common")))
+    # The language that fits best decides, with both of its distances.
+    best = F.array_min(F.array(*fits)) if fits else F.lit(None).cast("struct<misfit:double,classes:double,common:double>")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    near = (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE) & (
-        F.coalesce("common_distance", F.lit(0.0)) <= _most_common_distance(F.col("n_words"))
+    judged = measures.withColumn("best", best).withColumns(
+        {"class_distance": F.col("best.classes"), "common_distance": F.col("best.common"), "base_failed": failed}
     )
-    return (
-        measures.withColumns({"class_distance": nearest["classes"], "common_distance": nearest["common"], "base_failed": failed})
-        .withColumn("kept", ~F.col("base_failed") & near)
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "class_distance", "common_distance",
-        )
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.coalesce("best.misfit", F.lit(0.0)) <= 1)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "class_distance", "common_distance",
     )

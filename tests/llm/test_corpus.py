@@ -88,6 +88,8 @@ def test_quality_counts(docs, empty):
         covered = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(words), sum(map(len, words)), len(covered))
         assert r["base_failed"] == (len(words) < 50 or 2 * len(covered) > len(words))
+        lines = [line for line in texts[r["doc_id"]].split("\n") if WORD.search(line)]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (len(re.findall(r"[#*$%&|<>]", texts[r["doc_id"]])), len(lines) - len(set(lines)))
     assert quality_divergence.judge_quality(empty).count() == 0
 
 
@@ -103,6 +105,43 @@ def test_short_word_lists_are_not_kept(spark):
     assert {r["doc_id"] for r in judged if r["kept"]} == set(range(12))
 
 
+def made_up_prose(rng, frame, letters, n):
+    """Sentences of one made-up language: fixed short words around random long ones."""
+    return " ".join(frame.format(*("".join(rng.choices(letters, k=7)) for _ in range(3))) for _ in range(n))
+
+
+def test_verdict_equals_distances_worked_out_by_hand(spark):
+    """A language that is new to the corpus changes no verdict on the others; all texts are made up."""
+    rng = random.Random(9)
+    frames = {"en": ("the {} of {} is in a {}", "bcdfghklm"), "ru": ("{} и в {} не на {} с", "бвгджзклм")}
+    rows = [(i, made_up_prose(rng, *frames["en"], 10 + i), "en") for i in range(30)]
+    rows += [(50 + i, " ".join("".join(rng.choices("bcdfghklm", k=7)) for _ in range(60 + 9 * i)) + " #*" * i, None) for i in range(12)]
+    russian = [(90, made_up_prose(rng, *frames["ru"], 40), "ru")]
+
+    def judged(own):
+        table = spark.createDataFrame(own, "doc_id long, text string, lang string")
+        return {r["doc_id"]: r for r in quality_divergence.judge_quality(table).collect()}
+
+    alone, beside = judged(rows), judged(rows + russian)
+    assert {i for i, r in alone.items() if r["kept"]} == set(range(30))
+    assert {i for i, r in beside.items() if r["kept"]} == {*range(30), 90}
+
+    # Only one language: its words are the frame's, and everything else counts as one more word.
+    common = "the of is in a".split()
+
+    def shares(texts):
+        words = " ".join(texts).split()
+        counts = np.array([words.count(w) for w in common])
+        return np.append(counts, len(words) - counts.sum()) / len(words)
+
+    reference = shares([text for _, text, _ in rows[:30]])
+    for doc_id, text, _ in rows:
+        p = shares([text])
+        middle = (p + reference) / 2
+        parts = [x * np.log2(x / m) for q in (p, reference) for x, m in zip(q, middle, strict=True) if x > 0]
+        assert alone[doc_id]["common_distance"] == pytest.approx(np.sqrt(max(sum(parts) / 2, 0)), abs=1e-6)
+
+
 def test_neighbours_tell_shouting_from_prose(spark, docs, empty):
     loud = docs.where("length(text) between 60 and 9000").selectExpr("doc_id + 1000 as doc_id", "upper(text) as text")
     both = docs.where("length(text) between 60 and 9000").select("doc_id", "text").unionByName(loud)
