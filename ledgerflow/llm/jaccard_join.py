@@ -21,6 +21,7 @@ Shingles are represented by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from hashlib import blake2b
@@ -86,17 +87,29 @@ def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, _DOCS_PER_BATCH)
 
 
-def _row(schema: pa.Schema, **values: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([values.get(f.name)], f.type) for f in schema], schema=schema)
+def _rows(schema: pa.Schema, rows: list[dict[str, object]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row.get(f.name) for row in rows], f.type) for f in schema], schema=schema)
 
 
-def _recurring(docs: DataFrame, parts: int) -> DataFrame:
-    """``(doc_id, n_shingles, shared, print)``.
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """The counts that are not 0, with their places. Few documents have shingles in one of many parts."""
+    places = np.flatnonzero(counts)
+    return np.stack([places, counts[places]], axis=1).astype(np.uint32).tobytes()
 
-    ``shared`` is how many of a document's shingles occur in another one;
-    documents with equal sets have the same ``print``.
-    """
-    schema = pa.schema([("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("prints", pa.binary()), ("tokens", pa.binary()), ("counts", pa.binary())])
+
+def _unpacked_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    both = np.frombuffer(packed, np.uint32).reshape(-1, 2).astype(np.int64)
+    return both[:, 0], both[:, 1]
+
+
+_PART_SCHEMA = pa.schema(
+    [("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("prints", pa.binary()), ("tokens", pa.binary()), ("counts", pa.binary())]
+)
+_PART_FIELDS = "part int, batch bigint, ids binary, prints binary, tokens binary, counts binary"
+
+
+def _dealt(docs: DataFrame, parts: int) -> DataFrame:
+    """The shingles of all documents, packed by batch and part of the hash range."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sends each part of the hash range the shingles of a batch, by document, and one part the batch itself."""
@@ -118,11 +131,25 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
             tokens, of = tokens[~third], of[~third]
             edges = np.searchsorted(tokens >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            yield _row(schema, part=number % parts, batch=name, ids=ids.tobytes(), prints=prints, tokens=sizes.tobytes(), counts=here.tobytes())
-            for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
+            known = {"part": number % parts, "batch": name, "ids": ids.tobytes(), "prints": prints, "tokens": sizes.tobytes()}
+            yield _rows(_PART_SCHEMA, [known | {"counts": _packed_counts(here)}])
+            rows = []
+            for part in np.flatnonzero(np.diff(edges)).tolist():
+                a, b = edges[part : part + 2]
                 by_doc = np.argsort(of[a:b], kind="stable")
-                counts = np.bincount(of[a:b], minlength=none + 1).astype(np.uint32)
-                yield _row(schema, part=part, batch=name, tokens=tokens[a:b][by_doc].astype(np.uint32).tobytes(), counts=counts.tobytes())
+                packed = tokens[a:b][by_doc].astype(np.uint32).tobytes()
+                rows.append({"part": part, "batch": name, "tokens": packed, "counts": _packed_counts(np.bincount(of[a:b]))})
+            yield _rows(_PART_SCHEMA, rows)
+
+    return docs.mapInArrow(deal, _PART_FIELDS)
+
+
+def _recurring(docs: DataFrame, parts: int) -> DataFrame:
+    """``(doc_id, n_shingles, shared, print)``.
+
+    ``shared`` is how many of a document's shingles occur in another one;
+    documents with equal sets have the same ``print``.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each part: how many shingles of each document recur in it."""
@@ -130,40 +157,44 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["ids"] is not None:
-                    yield _row(schema, **row)
+                    yield _rows(_PART_SCHEMA, [row])
                 else:
-                    held.setdefault(row["part"], []).append((row["batch"], row["tokens"], np.frombuffer(row["counts"], np.uint32)))
+                    held.setdefault(row["part"], []).append((row["batch"], row["tokens"], row["counts"]))
         for part, rows in held.items():
             tokens = np.frombuffer(b"".join(t for _, t, _ in rows), np.uint32)
             order = np.argsort(tokens)
             same = tokens[order][1:] == tokens[order][:-1]
             recurs = np.zeros(len(tokens), bool)
             recurs[order[1:][same]] = recurs[order[:-1][same]] = True
-            at = 0
-            for name, _, counts in rows:
-                total = np.concatenate([[0], np.cumsum(recurs[at : at + int(counts.sum())])])
+            at, found = 0, []
+            for name, own, packed in rows:
+                places, counts = _unpacked_counts(packed)
+                total = np.concatenate([[0], np.cumsum(recurs[at : at + len(own) // 4])])
                 ends = np.cumsum(counts)
-                shared = (total[ends] - total[ends - counts])[:-1]
-                at += int(counts.sum())
-                yield _row(schema, part=part, batch=name, counts=shared.astype(np.int64).tobytes())
+                shared = np.zeros(places.max(initial=-1) + 1, np.int64)
+                shared[places] = total[ends] - total[ends - counts]
+                at += len(own) // 4
+                if shared.any():
+                    found.append({"part": part, "batch": name, "counts": _packed_counts(shared)})
+            yield _rows(_PART_SCHEMA, found)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        # The place after a batch's last document is for shingles that several of its documents have.
+        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_DOCS_PER_BATCH + 1, np.int64))
         known: dict[int, tuple[bytes, bytes, bytes]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                counts = np.frombuffer(row["counts"], np.int64)
-                sums[row["batch"]] = sums.get(row["batch"], 0) + counts
+                places, counts = _unpacked_counts(row["counts"])
+                sums[row["batch"]][places] += counts
                 if row["ids"] is not None:
                     known[row["batch"]] = row["ids"], row["tokens"], row["prints"]
         for name, (ids, sizes, prints) in known.items():
-            columns = [np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int64), sums[name]]
+            columns = [np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int64), sums[name][: len(ids) // 8]]
             each = pa.array([prints[i : i + 16] for i in range(0, len(prints), 16)], pa.binary())
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), each], names=["doc_id", "n_shingles", "shared", "print"])
 
-    fields = "part int, batch bigint, ids binary, prints binary, tokens binary, counts binary"
-    dealt = docs.mapInArrow(deal, fields).repartitionById(parts, "part").mapInArrow(count, fields)
-    return dealt.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint, print binary")
+    counted = _dealt(docs, parts).repartitionById(parts, "part").mapInArrow(count, _PART_FIELDS)
+    return counted.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint, print binary")
 
 
 def _deal(sets: DataFrame, parts: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -176,8 +207,13 @@ def _deal(sets: DataFrame, parts: int, choose: Callable[[np.ndarray], np.ndarray
             tokens = np.concatenate([np.zeros(0, np.uint64), *chosen])
             ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, chosen)))
             part = (tokens % np.uint64(parts)).astype(np.int64)
-            for p in range(parts):
-                yield _row(schema, part=p, tokens=tokens[part == p].tobytes(), ids=ids[part == p].tobytes())
+            order = np.argsort(part, kind="stable")
+            tokens, ids, part = tokens[order], ids[order], part[order]
+            edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
+            yield _rows(
+                schema,
+                [{"part": int(part[a]), "tokens": tokens[a:b].tobytes(), "ids": ids[a:b].tobytes()} for a, b in zip(edges, edges[1:], strict=False)],
+            )
 
     return sets.mapInArrow(deal, "part int, tokens binary, ids binary").repartitionById(parts, "part")
 
@@ -319,5 +355,5 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat a ``doc_id`` are one document and stay or go together;
     documents without an id or without words stay.
     """
-    others = join_similar(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_copy"), "left_anti")
+    others = join_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(others, docs["doc_id"].cast("long") == others["doc_id"], "left_anti")

@@ -165,6 +165,8 @@ def keep_recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
     def language(texts: pd.Series) -> pd.Series:
         return texts.map(recognised)
 
+    # Places instead of names, as the other columns may be called anything.
+    place = {name: f"c{i}" for i, name in enumerate(docs.columns)}
     # Spark would copy a deterministic function into the filter and read every text twice.
-    found = docs.withColumn("_found", language.asNondeterministic()("text")).where(F.col("_found") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    found = docs.toDF(*place.values()).withColumn("found", language.asNondeterministic()(place["text"])).where(F.col("found") != UNKNOWN)
+    return found.withColumn(place["lang"], F.coalesce(place["lang"], "found")).drop("found").toDF(*docs.columns)

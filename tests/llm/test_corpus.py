@@ -288,6 +288,25 @@ def test_similar_documents_in_blocks_larger_than_a_task(docs, monkeypatch):
     assert {(r["doc_id"], r["component_id"]) for r in jaccard_join.join_similar(docs).collect()} == whole
 
 
+def test_shingles_take_as_much_room_in_many_parts(docs):
+    """The parts grow with the corpus; a shingle sends 12 bytes to them at most."""
+    for parts in (26, 15_000):
+        sent = jaccard_join._dealt(docs, parts).where("ids is null").selectExpr("sum(length(tokens)) as t", "sum(length(counts)) as c").first()
+        assert sent["c"] <= 2 * sent["t"]
+    few, many = ({tuple(r) for r in jaccard_join._recurring(docs, parts).select("doc_id", "n_shingles", "shared").collect()} for parts in (3, 40))
+    assert few == many
+
+
+def test_stages_keep_columns_of_any_name(spark, docs):
+    """One of two made-up copies stays, with columns that operators might use themselves."""
+    text = " ".join(f"abc{i} bad head cab" for i in range(9))
+    rows = [(1, text, None, 7, 8, 9), (2, text, None, 7, 8, 9)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, _found int, _copy int, `a.b` int")
+    kept = jaccard_join.keep_first_copies(language_id.keep_recognised(table, language_id.learn_profiles(docs)))
+    assert kept.columns == table.columns
+    assert [tuple(r) for r in kept.collect()] == [(1, text, "aa", 7, 8, 9)]
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, [float(x) for x in rng.normal(0, 0.2, 8).round(1)]) for i in range(300)]
