@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MOST_PASSES = 3
 BLOCK_WORDS = 32
 SHARD_SLOTS = 1024
-PERMUTATION_ROUNDS = 12
+PERMUTATION_ROUNDS = 2
+SLOTS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -66,19 +68,27 @@ def _table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame
     return spark.range(1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
 
 
-def permuted(index: Column, size: Column, key: Column) -> Column:
-    """Where a pseudorandom permutation of 0 to ``size - 1``, chosen by ``key``, puts ``index``.
+def stride_for(size: int) -> int:
+    """A step through 0 to ``size - 1`` that meets every index; ``size`` steps of it stay in the range of a long."""
+    stride = max(1, min(int(0.618 * size), (1 << 62) // size))
+    while gcd(stride, size) > 1:
+        stride += 1
+    return stride
 
-    Each round pairs the indexes that sum to a number drawn for it, and a hash of
-    the pair says whether the two change places. No step leaves the range of a
-    long, whatever the size.
-    """
 
-    def swap(at: Column, number: Column) -> Column:
-        other = F.pmod(F.pmod(F.xxhash64(key, number), size) - at, size)
-        return F.when(F.xxhash64(key, number, F.greatest(at, other)) % 2 == 0, at).otherwise(other)
+def permuted(index: Column, size: Column, stride: Column, key: Column) -> Column:
+    """Where a pseudorandom permutation of 0 to ``size - 1``, chosen by ``key``, puts ``index``.
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PERMUTATION_ROUNDS)), index.cast("long"), swap)
+    Each round scatters the indexes by ``stride``. Then it pairs those that sum to
+    a number drawn for it, and a hash of the pair says whether the two change places.
+    """
+    at = index.cast("long")
+    for number in range(PERMUTATION_ROUNDS):
+        drawn = F.pmod(F.xxhash64(key, F.lit(number)), size)
+        at = F.pmod(at * stride + drawn, size)
+        other = F.pmod(drawn - at, size)
+        at = F.when(F.xxhash64(key, F.lit(number), F.greatest(at, other)) % 2 == 0, at).otherwise(other)
+    return at
 
 
 def _slots(spark: SparkSession, sources: Sequence[Source], block_words: int, shard_slots: int) -> DataFrame:
@@ -108,16 +118,18 @@ def _slots(spark: SparkSession, sources: Sequence[Source], block_words: int, sha
         by_shard.select("shard", F.explode(drawn).alias("source_number")).withColumn("n", F.lit(1)).unionByName(fixed)
         .groupBy("source_number", "shard").agg(F.sum("n").alias("n"))
     )
-    plan = [(s.number, whole[s.number], blocks[s.number]) for s in used]
-    planned = counts.join(F.broadcast(_table(spark, plan, "source_number int, whole bigint, blocks bigint")), "source_number")
+    plan = [(s.number, whole[s.number], blocks[s.number], stride_for(blocks[s.number])) for s in used]
+    planned = counts.join(F.broadcast(_table(spark, plan, "source_number int, whole bigint, blocks bigint, stride bigint")), "source_number")
     counted = stored(planned.withColumn("count", F.col("whole") + F.col("n")).where("count > 0"), "shards")
     slot = (
         with_start(counted, ["source_number"], ["shard"], F.col("count"), shards * len(used), "first")
-        .select("source_number", "blocks", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
+        .repartition(1 + int(sum(slots.values())) // SLOTS_PER_TASK, "source_number", "shard")
+        .select("source_number", "blocks", "stride", F.explode(F.expr("sequence(first, first + count - 1)")).alias("slot"))
         .where(F.col("slot") < MOST_PASSES * F.col("blocks"))
+        .selectExpr("source_number", "blocks", "stride", "slot % blocks as at", "xxhash64(source_number, slot div blocks) as key")
     )
-    index = permuted(F.expr("slot % blocks"), F.col("blocks"), F.struct("source_number", F.expr("slot div blocks")))
-    return slot.select("source_number", index.alias("block")).groupBy("source_number", "block").agg(F.count(F.lit(1)).alias("times"))
+    block = permuted(*map(F.col, ("at", "blocks", "stride", "key")))
+    return slot.select("source_number", block.alias("block")).groupBy("source_number", "block").agg(F.count(F.lit(1)).alias("times"))
 
 
 def _drawn(rows: DataFrame, block_words: int, shard_slots: int) -> tuple[DataFrame, DataFrame]:

@@ -173,13 +173,13 @@ def test_mix_keeps_a_source_of_less_than_a_slot_a_shard(spark):
 
 def test_blocks_are_permuted_whatever_the_size(spark):
     """All indexes of small ranges once each, and some of a source of 10**12 words."""
-    table = spark.range(5000).selectExpr("id % 1000 as i", "id div 1000 as pass", "array(1, 2, 7, 999, 1000)[int(id div 1000)] as size").where("i < size")
-    rows = table.select("size", source_mix.permuted(F.col("i"), F.col("size"), F.col("pass")).alias("at")).collect()
     for size in (1, 2, 7, 999, 1000):
-        assert sorted(r["at"] for r in rows if r["size"] == size) == list(range(size))
+        index = source_mix.permuted(F.col("id"), F.lit(size), F.lit(source_mix.stride_for(size)), F.lit("x"))
+        at = [r["at"] for r in spark.range(size).select(index.alias("at")).collect()]
+        assert sorted(at) == list(range(size)) and (size < 100 or sum(abs(a - b) < 9 for a, b in zip(at, at[1:], strict=False)) < size // 20)
     size = 10**12 // source_mix.BLOCK_WORDS
-    large = spark.range(size - 1000, size).select(source_mix.permuted(F.col("id"), F.lit(size), F.lit("x")).alias("at"))
-    at = [r["at"] for r in large.collect()]
+    index = source_mix.permuted(F.col("id"), F.lit(size), F.lit(source_mix.stride_for(size)), F.lit("x"))
+    at = [r["at"] for r in spark.range(size - 1000, size).select(index.alias("at")).collect()]
     assert len(set(at)) == 1000 and 0 <= min(at) < size // 8 and size * 7 // 8 < max(at) < size
 
 
