@@ -49,3 +49,31 @@ def suggest_repayment_links(cards: DataFrame, debits: DataFrame, pattern: str =
         "candidates",
         F.when((F.col("candidates") == 1) & (F.col("rivals") == 1), F.col("debit_id")).alias("debit_id"),
     )
+
+
+def match_refunds(cards: DataFrame) -> DataFrame:
+    """The purchase behind each card refund: the latest earlier one at the same payee that is large enough.
+
+    Repayments (rows linked to a debit) play no part. The payee is the first
+    description, whatever its case and surrounding spaces. Of several purchases
+    on the last possible day, the one with the highest key counts. Returns both
+    keys and the purchase's ``tx_category`` for each refund that has a purchase.
+
+    Each refund meets only the purchases of its card and payee, and keeps the
+    best one while they are read, so no group is gathered.
+    """
+    payee = F.lower(F.trim(F.get("descriptions", F.lit(0))))
+    rows = cards.where("direct_debit_link is null").select(
+        "statement_file_name", "statement_id_in_file", "card_number", payee.alias("payee"), "tx_date", "tx_amount", "tx_category"
+    )
+    rows = rows.where("card_number is not null and payee <> '' and tx_date is not null")
+    refunds = rows.where("tx_amount > 0").drop("tx_category")
+    purchases = rows.where("tx_amount < 0").select(
+        "card_number", "payee", F.col("tx_date").alias("_date"), (-F.col("tx_amount")).alias("_paid"),
+        F.struct(
+            "tx_date", F.col("statement_file_name").alias("purchase_file_name"), F.col("statement_id_in_file").alias("purchase_id_in_file"), "tx_category"
+        ).alias("purchase"),
+    )
+    met = refunds.join(purchases, ["card_number", "payee"]).where("_date <= tx_date and _paid >= tx_amount")
+    best = met.groupBy("statement_file_name", "statement_id_in_file").agg(F.max("purchase").alias("p"))
+    return best.select("statement_file_name", "statement_id_in_file", "p.purchase_file_name", "p.purchase_id_in_file", "p.tx_category")

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import entries, references, suggestions, upkeep
+from ledgerflow.operators import categorising, entries, references, suggestions, upkeep
 from ledgerflow.plans import defaults
 from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
@@ -79,3 +79,16 @@ def suggest_repayment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.suggest_repayment_links(
         read_table(spark, tables_dir, "credit_card_transactions"), read_table(spark, tables_dir, "debit_transactions")
     )
+
+
+def match_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase behind each card refund."""
+    return suggestions.match_refunds(read_table(spark, tables_dir, "credit_card_transactions"))
+
+
+def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A category for every uncategorised row; how good they are is written beside them as ``accuracy``."""
+    location = new_location(spark, "predict_categories")
+    rows = materialize(categorising.categorisable_rows(read_ledgers(spark, tables_dir)), location, "rows")
+    materialize(categorising.held_back_accuracy(rows.where("category_id is not null")), location, "accuracy")
+    return materialize(categorising.predict_categories(rows), location, "suggested_categories")
