@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import categorising, entries, references, suggestions, upkeep
+from ledgerflow.operators import categorising, entries, recurring, references, suggestions, upkeep
 from ledgerflow.plans import defaults
 from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
@@ -92,3 +92,8 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = materialize(categorising.categorisable_rows(read_ledgers(spark, tables_dir)), location, "rows")
     materialize(categorising.held_back_accuracy(rows.where("category_id is not null")), location, "accuracy")
     return materialize(categorising.predict_categories(rows), location, "suggested_categories")
+
+
+def find_recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments that return every month or year."""
+    return recurring.find_recurring_payments(read_ledgers(spark, tables_dir))

@@ -8,13 +8,13 @@ from ledgers import D, day, frame, march_ledgers
 from pyspark.sql import functions as F
 
 from ledgerflow import schemas
-from ledgerflow.operators import categorising, linking, references, suggestions
+from ledgerflow.operators import categorising, linking, recurring, references, suggestions
 from ledgerflow.operators.sql import duckdb_sql
 from ledgerflow.plans import upkeep_jobs
 from ledgerflow.sources.tables import read_ledgers
 
 
-@pytest.mark.parametrize("name", ["audit_after_edits", "suggest_repayment_links", "match_refunds"])
+@pytest.mark.parametrize("name", ["audit_after_edits", "suggest_repayment_links", "match_refunds", "find_recurring_payments"])
 def test_against_sql(spark, sf001, name):
     df = getattr(upkeep_jobs, name)(spark, sf001)
     assert_same(spark_rows(df), duck_rows(duck(sf001), duckdb_sql(name), df.columns))
@@ -98,3 +98,18 @@ def test_suggested_categories_follow_the_words(spark):
     assert accuracy["suggested"] > 0.9 > accuracy["commonest"]
     nothing = rows.withColumn("category_id", F.lit(None).cast("long"))
     assert categorising.predict_categories(nothing).count() == 0
+
+
+def test_series_are_told_from_irregular_payments(spark):
+    def payments(first, text, dates, account="A"):
+        return [{"id": first + i, "bank": "abn", "account": account, "tx_amount": D("-5.00"), "description": text, "tx_date": day(d)} for i, d in enumerate(dates)]
+
+    debits = frame(spark, schemas.DEBITS, [
+        *payments(0, "Rent 01/24", ["2024-01-31", "2024-02-29", "2024-02-29", "2024-03-26", "2024-06-01"]),  # paid twice in February, then a gap
+        *payments(10, "Insurance", ["2021-05-01", "2022-05-04", "2023-05-02"]),
+        *payments(20, "Shop", ["2024-01-01", "2024-02-01", "2024-02-10", "2024-03-01"]),  # a date in between
+        *payments(30, "Gym", ["2024-01-01", "2024-02-01"]), *payments(40, "Gym", ["2024-03-01"], "B"),
+    ])
+    ledgers = march_ledgers(spark)
+    found = recurring.find_recurring_payments(ledgers.with_tables(debits=debits)).collect()
+    assert {(r["id"], r["recurrence"]) for r in found} == {*((i, "Monthly") for i in range(4)), *((10 + i, "Yearly") for i in range(3))}
