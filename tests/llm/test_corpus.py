@@ -335,6 +335,13 @@ def test_licences_by_short_names_and_disclaimers(spark, docs):
         ("Distributed under MPL 2.0.", "mozilla"), ("Released under Apache 2.0.", "apache"),
         ('The tool is provided "as is", without warranty.', "disclaimer"),
         ("We thank all who sent us maps of the river and its old mills. Licensed under the MIT License.", "mit"),
+        ("SPDX-License-Identifier: EPL-2.0", "eclipse"),
+        ("This is free and unencumbered software released into the public domain.", "public_domain"),
+        ("Licensed under the EUPL", "eupl"), ("Alle Rechte vorbehalten.", "proprietary"),
+        ("Distributed under the Eclipse Public License 2.0", "eclipse"),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
+         " from this software without specific prior written permission.", "bsd"),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "mit"),
         ("The film was released under another name.", None), ("The council may refuse a licence to a bar.", None),
     ]
     more = spark.createDataFrame([(900 + i, text) for i, (text, _) in enumerate(notices)], "a long, b string")
