@@ -148,8 +148,11 @@ def debit_leg(
     loans: DataFrame,
     period: Period,
     lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The period's debits that survive both removals, with linked loans netted out."""
+    """The period's debits that survive both removals, with linked loans netted out.
+
+    ``keep`` names further columns of the debits to hand on."""
     kept = drop_card_repayments(
         drop_corrected_debits(debits.filter(period.contains("tx_date")), manual, period),
         cards,
@@ -159,7 +162,7 @@ def debit_leg(
     adjustments = loan_adjustments(loans, period).withColumnRenamed("debit_tx_reference", "id")
     netted = kept.join(adjustments, on="id", how="left")
     amount = F.col("tx_amount") - F.coalesce(F.col("tx_amount_borrowed"), F.lit(0))
-    return netted.select(*_debit_leg_columns(amount))
+    return netted.select(*_debit_leg_columns(amount), *keep)
 
 
 def card_leg(cards: DataFrame, period: Period) -> DataFrame:
@@ -169,9 +172,9 @@ def card_leg(cards: DataFrame, period: Period) -> DataFrame:
     ).select(*_card_leg_columns())
 
 
-def manual_leg(manual: DataFrame, period: Period) -> DataFrame:
-    """Manual rows dated in the period, corrections included."""
-    return manual.filter(period.contains("tx_date")).select(*_manual_leg_columns())
+def manual_leg(manual: DataFrame, period: Period, keep: Sequence[str] = ()) -> DataFrame:
+    """Manual rows dated in the period, corrections included, with the further columns in ``keep``."""
+    return manual.filter(period.contains("tx_date")).select(*_manual_leg_columns(), *keep)
 
 
 def unified_ledger(
@@ -226,7 +229,8 @@ def statement_order() -> list[Column]:
     ]
 
 
-def _to_statement(categorised: DataFrame, excluded: Sequence[str]) -> DataFrame:
+def to_statement(categorised: DataFrame, excluded: Sequence[str]) -> DataFrame:
+    """Categorised rows without the excluded categories, spending positive; further columns stay."""
     kept = categorised
     if excluded:
         kept = kept.filter(~F.col("category").isin(list(excluded)))
@@ -244,7 +248,7 @@ def statement_rows(
     excluded: Sequence[str] = DEFAULT_EXCLUDED,
 ) -> DataFrame:
     """The statement's rows, unsorted: enough for totals, which need no order."""
-    return _to_statement(categorised_ledger(ledgers, period, lookback_months), excluded)
+    return to_statement(categorised_ledger(ledgers, period, lookback_months), excluded)
 
 
 def expenditure_statement(

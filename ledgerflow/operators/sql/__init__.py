@@ -22,6 +22,7 @@ _NEEDS_LEGS = {
     "category_totals",
     "total_expenditure",
     "spend_hierarchy",
+    "report_in_euros",
 }
 
 

@@ -21,5 +21,9 @@ WORKLIST_END = dt.date(2024, 9, 15)
 WORKLIST_MONTHS = 3
 # Back-fill range of the monthly jobs, as (first month, last month).
 BACKFILL = ("2022-01", "2024-12")
+# Unusual spending is looked for where a year of the ledgers lies before it.
+UNUSUAL_MONTHS = ("2023-01", "2024-12")
+# Month-end balances go back to the oldest archived statements.
+BALANCE_MONTHS = ("2019-01", "2024-12")
 # The day new loans are dated when no date is given.
 TODAY = dt.date(2024, 12, 31)

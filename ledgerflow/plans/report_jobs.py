@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.functions.dates import Period
-from ledgerflow.operators import monthly, progress, report
+from ledgerflow.functions.dates import Period, add_months, months_between
+from ledgerflow.operators import euros, monthly, progress, report, unusual
 from ledgerflow.plans import defaults
-from ledgerflow.plans.storage import materialize_all
+from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
 from ledgerflow.sources import export
 from ledgerflow.sources.tables import read_ledgers, read_table
@@ -270,3 +270,54 @@ def category_coverage(
     """Per month, the spending in the statement and the part still uncategorised."""
     rows = monthly.monthly_statement_rows(read_ledgers(spark, tables_dir), *months, lookback_months, excluded)
     return progress.category_coverage(spark, rows, *months)
+
+
+@dataclass(frozen=True)
+class EuroReport:
+    """The statement in euros and its totals, read back from where they were written."""
+
+    statement: DataFrame
+    category_totals: DataFrame
+    total_expenditure: DataFrame
+
+
+def run_report_in_euros(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    period: Period = defaults.WHOLE_PERIOD,
+    lookback_months: int = report.DEFAULT_LOOKBACK_MONTHS,
+    excluded: Excluded = report.DEFAULT_EXCLUDED,
+) -> EuroReport:
+    """Write the statement in euros, then the totals computed from it."""
+    location = output_dir or new_location(spark, "report_in_euros")
+    rows = euros.statement_in_euros(read_ledgers(spark, tables_dir), period, lookback_months, excluded)
+    statement = materialize(rows, location, "statement")
+    totals = materialize(euros.category_totals(statement), location, "category_totals")
+    return EuroReport(statement, totals, materialize(euros.total_expenditure(totals), location, "total_expenditure"))
+
+
+def report_in_euros(
+    spark: SparkSession,
+    tables_dir: str,
+    period: Period = defaults.WHOLE_PERIOD,
+    lookback_months: int = report.DEFAULT_LOOKBACK_MONTHS,
+    excluded: Excluded = report.DEFAULT_EXCLUDED,
+) -> DataFrame:
+    """Run the report in euros and return its statement."""
+    return run_report_in_euros(spark, tables_dir, None, period, lookback_months, excluded).statement
+
+
+def unusual_spending(
+    spark: SparkSession,
+    tables_dir: str,
+    months: tuple[str | dt.date, str | dt.date] = defaults.UNUSUAL_MONTHS,
+    share: float = unusual.DEFAULT_SHARE,
+    lookback_months: int = report.DEFAULT_LOOKBACK_MONTHS,
+    excluded: Excluded = report.DEFAULT_EXCLUDED,
+) -> DataFrame:
+    """Each month's payments far above what their category usually sees."""
+    first_peers = add_months(months_between(*months)[0], -unusual.PEER_MONTHS)
+    rows = monthly.monthly_statement_rows(read_ledgers(spark, tables_dir), first_peers, months[1], lookback_months, excluded)
+    spending = rows.where("tx_amount > 0").drop("remarks", "description")
+    return unusual.unusual_spending(materialize(spending, new_location(spark, "unusual_spending"), "spending"), *months, share)

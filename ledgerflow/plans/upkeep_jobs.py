@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import categorising, entries, recurring, references, suggestions, upkeep
+from ledgerflow.operators import booking_order, categorising, entries, recurring, references, suggestions, upkeep
 from ledgerflow.plans import defaults
 from ledgerflow.plans.storage import materialize, materialize_all
 from ledgerflow.session import new_location
@@ -97,3 +97,21 @@ def predict_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payments that return every month or year."""
     return recurring.find_recurring_payments(read_ledgers(spark, tables_dir))
+
+
+def _account_days(spark: SparkSession, tables_dir: str, job: str, single: bool = False) -> DataFrame:
+    rows = booking_order.ledger_rows(read_table(spark, tables_dir, "debit_transactions"), read_table(spark, tables_dir, "debit_archive"))
+    days = booking_order.account_days(booking_order.single_rows(rows) if single else rows)
+    return materialize(days, new_location(spark, job), "account_days")
+
+
+def order_account_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's rows, archived ones included, in the order the bank booked them."""
+    return booking_order.order_account_rows(_account_days(spark, tables_dir, "order_account_rows"))
+
+
+def balance_history(
+    spark: SparkSession, tables_dir: str, months: tuple[str | dt.date, str | dt.date] = defaults.BALANCE_MONTHS
+) -> DataFrame:
+    """What every account held at the end of each month."""
+    return booking_order.balance_history(_account_days(spark, tables_dir, "balance_history", single=True), *months)
