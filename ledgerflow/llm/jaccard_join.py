@@ -9,9 +9,9 @@ comparisons of few:
 2. Documents with equal sets are one from here on.
 3. In any order of all shingles, two similar sets share one of their first
    shingles (a quarter of them and one more). Sets connected by such shingles
-   form a block, and similar sets are always in one block. The most common
-   shingles come last in the order, so passages that many documents quote
-   connect few of them.
+   form a block, and similar sets are always in one block. The order goes from
+   rare to common shingles, all of them counted, so neither passages that many
+   documents quote nor chance connect many sets, however many there are.
 4. Each block is joined by a prefix tree. A block of any size is cut into tasks
    of bounded size: all its sets are compared with one of them, and only those
    not similar to it have to meet all the others.
@@ -22,7 +22,7 @@ Shingles are represented by 64-bit hashes.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from hashlib import blake2b
 
@@ -38,10 +38,10 @@ from ledgerflow.llm.storage import stored
 
 WORDS = 5
 SETS_PER_TASK = 3000
-COMMON_SHINGLES = 200_000
 BROADCAST_IDS = 500_000
 _CHARS_PER_PART = 20_000_000
 _DOCS_PER_BATCH = 8000
+_SHINGLES_PER_PACK = 2_000_000
 
 
 @cache
@@ -91,17 +91,26 @@ def _rows(schema: pa.Schema, rows: list[dict[str, object]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([row.get(f.name) for row in rows], f.type) for f in schema], schema=schema)
 
 
-def _packed_counts(counts: np.ndarray) -> bytes:
-    """The counts that are not 0, with their places. Few documents have shingles in one of many parts."""
-    places = np.flatnonzero(counts)
-    return np.stack([places, counts[places]], axis=1).astype(np.uint32).tobytes()
+def _packed_places(places: np.ndarray) -> bytes:
+    """Places of a batch's documents, one for each shingle, in ascending order.
 
+    The steps between them are small, so their upper bytes, kept together, take next to no room when compressed.
+    """
+    steps = np.diff(places, prepend=0).astype("<u2")
+    return steps.view(np.uint8).reshape(-1, 2).T.tobytes()
+
+
+def _unpacked_places(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(2, -1).T).view("<u2")
+    return np.cumsum(steps.ravel(), dtype=np.int64)
 
-def _unpacked_counts(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    both = np.frombuffer(packed, np.uint32).reshape(-1, 2).astype(np.int64)
-    return both[:, 0], both[:, 1]
 
+def _edges(tokens: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of the hash range begins and ends in sorted shingles; the lower half of a hash tells those of a part apart."""
+    return np.searchsorted(tokens >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
 
+
+# ``counts`` says how many shingles each document has there, by repeating its place in the batch.
 _PART_SCHEMA = pa.schema(
     [("part", pa.int32()), ("batch", pa.int64()), ("ids", pa.binary()), ("prints", pa.binary()), ("tokens", pa.binary()), ("counts", pa.binary())]
 )
@@ -126,19 +135,19 @@ def _dealt(docs: DataFrame, parts: int) -> DataFrame:
             # Of a shingle that several documents of the batch have, two copies tell the others that it recurs.
             again = np.concatenate([[False], tokens[1:] == tokens[:-1]])[: len(tokens)]
             third = again & np.concatenate([[False], again[:-1]])[: len(tokens)]
-            here = np.bincount(of[again], minlength=none)
+            here = np.sort(of[again])
             of[again] = none
             tokens, of = tokens[~third], of[~third]
-            edges = np.searchsorted(tokens >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64) * np.uint64((1 << 32) // parts + 1))
+            edges = _edges(tokens, parts)
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
             known = {"part": number % parts, "batch": name, "ids": ids.tobytes(), "prints": prints, "tokens": sizes.tobytes()}
-            yield _rows(_PART_SCHEMA, [known | {"counts": _packed_counts(here)}])
+            yield _rows(_PART_SCHEMA, [known | {"counts": _packed_places(here)}])
             rows = []
             for part in np.flatnonzero(np.diff(edges)).tolist():
                 a, b = edges[part : part + 2]
                 by_doc = np.argsort(of[a:b], kind="stable")
                 packed = tokens[a:b][by_doc].astype(np.uint32).tobytes()
-                rows.append({"part": part, "batch": name, "tokens": packed, "counts": _packed_counts(np.bincount(of[a:b]))})
+                rows.append({"part": part, "batch": name, "tokens": packed, "counts": _packed_places(of[a:b][by_doc])})
             yield _rows(_PART_SCHEMA, rows)
 
     return docs.mapInArrow(deal, _PART_FIELDS)
@@ -152,7 +161,7 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part: how many shingles of each document recur in it."""
+        """For each part: the documents of its recurring shingles."""
         held: dict[int, list[tuple]] = {}
         for batch in batches:
             for row in batch.to_pylist():
@@ -168,14 +177,10 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
             recurs[order[1:][same]] = recurs[order[:-1][same]] = True
             at, found = 0, []
             for name, own, packed in rows:
-                places, counts = _unpacked_counts(packed)
-                total = np.concatenate([[0], np.cumsum(recurs[at : at + len(own) // 4])])
-                ends = np.cumsum(counts)
-                shared = np.zeros(places.max(initial=-1) + 1, np.int64)
-                shared[places] = total[ends] - total[ends - counts]
+                shared = _unpacked_places(packed)[recurs[at : at + len(own) // 4]]
                 at += len(own) // 4
-                if shared.any():
-                    found.append({"part": part, "batch": name, "counts": _packed_counts(shared)})
+                if len(shared):
+                    found.append({"part": part, "batch": name, "counts": _packed_places(shared)})
             yield _rows(_PART_SCHEMA, found)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,8 +189,7 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
         known: dict[int, tuple[bytes, bytes, bytes]] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                places, counts = _unpacked_counts(row["counts"])
-                sums[row["batch"]][places] += counts
+                sums[row["batch"]] += np.bincount(_unpacked_places(row["counts"]), minlength=_DOCS_PER_BATCH + 1)
                 if row["ids"] is not None:
                     known[row["batch"]] = row["ids"], row["tokens"], row["prints"]
         for name, (ids, sizes, prints) in known.items():
@@ -197,59 +201,126 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
     return counted.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint, print binary")
 
 
-def _deal(sets: DataFrame, parts: int, choose: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """The chosen shingles of every set with its id, packed and dealt out by hash."""
-    schema = pa.schema([("part", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())])
+_PACK_FIELDS = "pack bigint, ids binary, sizes binary, tokens binary"
+
+
+def _packs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingle sets of ``doc_id`` and ``text``, many to a row."""
+    number, ids, sets = TaskContext.get().partitionId() << 32, [], []
+
+    def pack() -> pa.RecordBatch:
+        values = [np.array(ids, np.int64), np.array([len(s) for s in sets], np.int64), np.concatenate([np.zeros(0, np.uint64), *sets])]
+        columns = [pa.array([number]), *[pa.array([v.tobytes()], pa.binary()) for v in values]]
+        return pa.RecordBatch.from_arrays(columns, names=["pack", "ids", "sizes", "tokens"])
+
+    held = 0
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+            ids.append(doc_id.as_py())
+            sets.append(shingle_set(text.as_py()))
+            held += len(sets[-1])
+            if held >= _SHINGLES_PER_PACK:
+                yield pack()
+                number, ids, sets, held = number + 1, [], [], 0
+    if ids:
+        yield pack()
+
+
+def _unpacked(packs: DataFrame) -> DataFrame:
+    """``(doc_id, tokens)``, a row for each set."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                ends = np.cumsum(np.frombuffer(row["sizes"], np.int64)) * 8
+                own = [row["tokens"][a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(own, pa.binary())], names=["doc_id", "tokens"])
+
+    return packs.select("sizes", "tokens", "ids").mapInArrow(unpack, "doc_id bigint, tokens binary")
+
+
+def _counted(packs: DataFrame, parts: int) -> DataFrame:
+    """``(pack, part, totals)``: how many sets have each of a pack's distinct shingles, in order of the hashes."""
+    schema = pa.schema([("part", pa.int32()), ("pack", pa.int64()), ("tokens", pa.binary()), ("totals", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _batches(batches):
-            chosen = [choose(np.frombuffer(t.as_py(), np.uint64)) for t in batch["tokens"]]
-            tokens = np.concatenate([np.zeros(0, np.uint64), *chosen])
-            ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, chosen)))
-            part = (tokens % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            tokens, ids, part = tokens[order], ids[order], part[order]
-            edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), len(part)]
-            yield _rows(
-                schema,
-                [{"part": int(part[a]), "tokens": tokens[a:b].tobytes(), "ids": ids[a:b].tobytes()} for a, b in zip(edges, edges[1:], strict=False)],
-            )
-
-    return sets.mapInArrow(deal, "part int, tokens binary, ids binary").repartitionById(parts, "part")
-
-
-def _most_common(sets: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``COMMON_SHINGLES`` of the most common shingles, sorted, and their places from rare to common."""
-    each = -(-COMMON_SHINGLES // parts)
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens, counts = np.unique(np.frombuffer(row["tokens"], np.uint64), return_counts=True)
+                edges = _edges(tokens, parts).tolist()
+                low, counts = tokens.astype(np.uint32), counts.astype(np.uint32)
+                yield _rows(
+                    schema,
+                    [
+                        {"part": part, "pack": row["pack"], "tokens": low[a:b].tobytes(), "totals": counts[a:b].tobytes()}
+                        for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+                        if a < b
+                    ],
+                )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [t.as_py() for batch in batches for t in batch["tokens"]]
-        tokens, counts = np.unique(np.frombuffer(b"".join(held), np.uint64), return_counts=True)
-        top = np.argsort(-counts, kind="stable")[:each]
-        top = top[counts[top] > 2]
-        packed = [tokens[top].tobytes(), counts[top].astype(np.int64).tobytes()]
-        yield pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in packed], names=["tokens", "counts"])
-
-    # A bounded number of shingles; which they are changes the work, not the result.
-    rows = _deal(sets, parts, lambda s: s).mapInArrow(count, "tokens binary, counts binary").collect()
-    tokens, counts = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("tokens", np.uint64), ("counts", np.int64)))
-    order, places = np.argsort(tokens), np.empty(len(tokens), np.int64)
-    places[np.lexsort((tokens, counts))] = np.arange(len(tokens))
-    return tokens[order], places[order]
-
-
-def _blocks(sets: DataFrame, parts: int) -> DataFrame:
-    """``(id, component)``: sets that share one of their first shingles are in one component."""
-    common = sets.sparkSession.sparkContext.broadcast(_most_common(sets, parts))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[dict]] = defaultdict(list)
+        for batch in batches:
+            for row in batch.to_pylist():
+                held[row["part"]].append(row)
+        for rows in held.values():
+            tokens, counts = (np.frombuffer(b"".join(r[c] for r in rows), np.uint32) for c in ("tokens", "totals"))
+            _, codes = np.unique(tokens, return_inverse=True)
+            totals = np.bincount(codes, counts)[codes].astype(np.uint32).tobytes()
+            at = 0
+            for row in rows:
+                size = len(row["tokens"])
+                yield _rows(schema, [{"part": row["part"], "pack": row["pack"], "totals": totals[at : at + size]}])
+                at += size
+
+    fields = "part int, pack bigint, tokens binary, totals binary"
+    dealt = packs.select("pack", "tokens").mapInArrow(deal, fields).repartitionById(parts, "part")
+    return dealt.mapInArrow(add, fields).select("pack", "part", "totals")
+
+
+def _first_shingles(packs: DataFrame, parts: int) -> DataFrame:
+    """``(part, tokens, ids)``: the rarest quarter of every set's shingles and one more, packed and dealt out by hash."""
+    schema = pa.schema([("part", pa.int32()), ("tokens", pa.binary()), ("ids", pa.binary())])
+
+    def choose(row: dict, totals: np.ndarray) -> pa.RecordBatch:
+        ids, sizes, tokens = (np.frombuffer(row[c], t) for c, t in (("ids", np.int64), ("sizes", np.int64), ("tokens", np.uint64)))
+        of = np.repeat(np.arange(len(sizes)), sizes)
+        order = np.lexsort((tokens, totals[np.unique(tokens, return_inverse=True)[1]], of))
+        place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        chosen = order[place < (sizes - -(-3 * sizes // 4) + 1)[of]]
+        chosen = chosen[np.argsort(tokens[chosen])]
+        tokens, ids = tokens[chosen], ids[of[chosen]]
+        edges = _edges(tokens, parts).tolist()
+        return _rows(
+            schema,
+            [
+                {"part": part, "tokens": tokens[a:b].tobytes(), "ids": ids[a:b].tobytes()}
+                for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+                if a < b
+            ],
+        )
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each pack comes first and the totals of its shingles follow, part by part."""
+        pack, totals = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["ids"] is None:
+                    totals.append(row["totals"])
+                    continue
+                if pack:
+                    yield choose(pack, np.frombuffer(b"".join(totals), np.uint32))
+                pack, totals = row, []
+        if pack:
+            yield choose(pack, np.frombuffer(b"".join(totals), np.uint32))
+
+    both = packs.withColumn("part", F.lit(-1)).unionByName(_counted(packs, parts), allowMissingColumns=True)
+    ordered = both.repartition(parts, "pack").sortWithinPartitions("pack", "part")
+    return ordered.mapInArrow(first, "part int, tokens binary, ids binary").repartitionById(parts, "part")
 
-    def first(own: np.ndarray) -> np.ndarray:
-        tokens, places = common.value
-        count = len(own) - -(-3 * len(own) // 4) + 1
-        if not len(tokens):
-            return own[:count]
-        at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
-        order = np.where(tokens[at] == own, places[at], -1)
-        return own[np.argsort(order, kind="stable")[:count]]
+
+def _blocks(packs: DataFrame, parts: int) -> DataFrame:
+    """``(id, component)``: sets that share one of their first shingles are in one component."""
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's id with the smallest id that has the same shingle."""
@@ -263,7 +334,7 @@ def _blocks(sets: DataFrame, parts: int) -> DataFrame:
             pairs = np.unique(np.stack([ids, least], axis=1)[ids != least], axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    return connected_components(_deal(sets, parts, first).mapInArrow(connect, "a bigint, b bigint"))
+    return connected_components(_first_shingles(packs, parts).mapInArrow(connect, "a bigint, b bigint"))
 
 
 def _block_links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -330,19 +401,13 @@ def join_similar(docs: DataFrame) -> DataFrame:
     parts = max(4, -(-chars // _CHARS_PER_PART))
     counted = stored(_recurring(own.where("doc_id is not null"), parts), "shingles")
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([shingle_set(t.as_py()).tobytes() for t in batch["text"]], pa.binary())], names=["doc_id", "tokens"]
-            )
-
     recurring = counted.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles")
     copies = stored(recurring.groupBy("print").agg(F.min("doc_id").alias("first")), "copies")
     wanted = copies.select(F.col("first").alias("doc_id")).distinct()
     if copies.count() <= BROADCAST_IDS:  # then texts needn't be shuffled to find these few
         wanted = F.broadcast(wanted)
-    sets = stored(own.join(wanted, "doc_id").mapInArrow(to_sets, "doc_id bigint, tokens binary"), "sets")
-    groups = connected_components(_block_links(sets, _blocks(sets, parts)))
+    packs = stored(own.join(wanted, "doc_id").mapInArrow(_packs, _PACK_FIELDS), "sets")
+    groups = connected_components(_block_links(_unpacked(packs), _blocks(packs, parts)))
     of_set = copies.join(groups, F.col("first") == F.col("id"), "left").select("print", F.coalesce("component", "first").alias("found"))
     known = counted.join(of_set, "print", "left").select("doc_id", "n_shingles", F.coalesce("found", "doc_id").alias("component_id"))
     nameless = own.where("doc_id is null").select("doc_id", F.lit(0).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))

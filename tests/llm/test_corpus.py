@@ -24,6 +24,7 @@ from ledgerflow.llm import (
     token_files,
     tokens,
 )
+from ledgerflow.llm.storage import stored
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, row string, block int"
@@ -297,6 +298,23 @@ def test_shingles_take_as_much_room_in_many_parts(docs):
     assert few == many
 
 
+def test_places_of_shingles_take_two_bytes_in_any_number_of_parts(docs):
+    for parts in (3, 15_000):
+        sent = jaccard_join._dealt(docs, parts).where("ids is null").selectExpr("sum(length(tokens)) as t", "sum(length(counts)) as c").first()
+        assert 2 * sent["c"] == sent["t"]
+
+
+def test_chance_connects_no_sets(spark):
+    """Each text quotes five words of the next one; only the last two are similar."""
+    words = [f"w{i}" for i in range(60 * 20 + 5)]
+    rows = [(i, " ".join(words[20 * i : 20 * i + 25])) for i in range(60)]
+    rows.append((60, rows[-1][1] + " more"))
+    packs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2).mapInArrow(jaccard_join._packs, jaccard_join._PACK_FIELDS)
+    blocks = jaccard_join._blocks(stored(packs, "packs"), 3)
+    assert {tuple(r) for r in blocks.collect()} == {(59, 59), (60, 59)}
+    assert {(r["doc_id"], len(r["tokens"]) // 8) for r in jaccard_join._unpacked(packs).collect()} == {(i, 21 + (i == 60)) for i in range(61)}
+
+
 def test_stages_keep_columns_of_any_name(spark, docs):
     """One of two made-up copies stays, with columns that operators might use themselves."""
     text = " ".join(f"abc{i} bad head cab" for i in range(9))
