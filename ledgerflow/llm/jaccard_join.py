@@ -388,6 +388,11 @@ def _block_links(sets: DataFrame, blocks: DataFrame) -> DataFrame:
     return found.unionByName(near.where("near").select(F.col("doc_id").alias("a"), F.col("component").alias("b")))
 
 
+def _sent_to_texts(ids: DataFrame, count: int) -> DataFrame:
+    """``ids`` for a join with all texts; if they are few, the texts needn't be shuffled for it."""
+    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+
+
 def join_similar(docs: DataFrame) -> DataFrame:
     """Group the documents of ``docs`` (``doc_id``, ``text``; other columns are ignored) by similarity.
 
@@ -403,9 +408,7 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     recurring = counted.where("n_shingles > 0 and 4 * shared >= 3 * n_shingles")
     copies = stored(recurring.groupBy("print").agg(F.min("doc_id").alias("first")), "copies")
-    wanted = copies.select(F.col("first").alias("doc_id")).distinct()
-    if copies.count() <= BROADCAST_IDS:  # then texts needn't be shuffled to find these few
-        wanted = F.broadcast(wanted)
+    wanted = _sent_to_texts(copies.select(F.col("first").alias("doc_id")).distinct(), copies.count())
     packs = stored(own.join(wanted, "doc_id").mapInArrow(_packs, _PACK_FIELDS), "sets")
     groups = connected_components(_block_links(_unpacked(packs), _blocks(packs, parts)))
     of_set = copies.join(groups, F.col("first") == F.col("id"), "left").select("print", F.coalesce("component", "first").alias("found"))
@@ -420,5 +423,5 @@ def keep_first_copies(docs: DataFrame) -> DataFrame:
     Rows that repeat a ``doc_id`` are one document and stay or go together;
     documents without an id or without words stay.
     """
-    others = join_similar(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, docs["doc_id"].cast("long") == others["doc_id"], "left_anti")
+    others = stored(join_similar(docs).where("doc_id <> component_id").select("doc_id").distinct(), "others")
+    return docs.join(_sent_to_texts(others, others.count()), docs["doc_id"].cast("long") == others["doc_id"], "left_anti")

@@ -315,6 +315,16 @@ def test_chance_connects_no_sets(spark):
     assert {(r["doc_id"], len(r["tokens"]) // 8) for r in jaccard_join._unpacked(packs).collect()} == {(i, 21 + (i == 60)) for i in range(61)}
 
 
+def test_texts_are_not_shuffled_to_drop_copies(spark, docs):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jaccard_join.keep_first_copies(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_stages_keep_columns_of_any_name(spark, docs):
     """One of two made-up copies stays, with columns that operators might use themselves."""
     text = " ".join(f"abc{i} bad head cab" for i in range(9))
