@@ -22,7 +22,11 @@ from ledgerflow.llm.storage import stored
 
 ROWS_PER_BLOCK = 8192
 QUERIES_PER_CHUNK = 256
+BLOCKS_PER_TASK = 32
+CHUNKS_PER_TASK = 256
+_TASKS = 64  # a small table is dealt out to about so many
 _BLOCK_SCHEMA = "ids binary, low binary, slices binary, bits int"
+_CHUNK_SCHEMA = "query_ids binary, queries binary, type string"
 
 
 def slice_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +114,20 @@ def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     return out
 
 
+def _grid(blocks: int, queries: int) -> tuple[int, int]:
+    """Into how many parts the index and the queries are cut; each part of one meets each part of the other in a task."""
+    chunks = max(1, -(-queries // QUERIES_PER_CHUNK))
+    rows = max(-(-blocks // BLOCKS_PER_TASK), min(blocks, _TASKS))
+    return rows, max(-(-chunks // CHUNKS_PER_TASK), min(chunks, -(-_TASKS // rows)))
+
+
+def _best(found: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` best rows ``(query_id, vec_id, score)`` of each query."""
+    found = found[np.lexsort((found[:, 1], -found[:, 2], found[:, 0]))]
+    first = np.searchsorted(found[:, 0], found[:, 0])
+    return found[np.arange(len(found)) - first < k]
+
+
 def nearest(
     vectors: DataFrame, k: int = 5, query_every: int = 50, scale: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -121,8 +139,10 @@ def nearest(
     ties go to the smaller id. An empty table gives no rows.
     """
     whole = stored(_quantised(vectors, id_column, vector_column, scale), "vectors")
-    total, width = whole.select(F.count(F.lit(1)), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
+    is_query = F.col("id") % query_every == 0
+    total, asked, width = whole.select(F.count(F.lit(1)), F.count_if(is_query), F.coalesce(F.max(F.size("v")), F.lit(0))).first()
     blocks = max(1, -(-total // ROWS_PER_BLOCK))
+    index_parts, query_parts = _grid(blocks, asked)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(b["id"].to_numpy(), _matrix(b, width)) for b in batches if b.num_rows]
@@ -140,41 +160,51 @@ def nearest(
         for batch in batches:
             for at in range(0, batch.num_rows, QUERIES_PER_CHUNK):
                 part = batch.slice(at, QUERIES_PER_CHUNK)
-                values = [part["id"].to_numpy().tobytes(), _matrix(part, width).tobytes()]
-                yield pa.RecordBatch.from_arrays([pa.array([v], pa.binary()) for v in values], names=["query_ids", "queries"])
+                queries = _matrix(part, width)
+                most = max(queries.max(initial=0), -1 - queries.min(initial=0))
+                kind = np.dtype(next(t for t in (np.int16, np.int32, np.int64) if most <= np.iinfo(t).max))
+                values = [part["id"].to_numpy().tobytes(), queries.astype(kind).tobytes()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([v], pa.binary()) for v in values] + [pa.array([kind.str])], names=["query_ids", "queries", "type"]
+                )
+
+    def search_block(query_ids: np.ndarray, queries: np.ndarray, block: dict) -> Iterator[np.ndarray]:
+        ids, low = np.frombuffer(block["ids"], np.int64), np.frombuffer(block["low"], np.int64)
+        slices = np.frombuffer(block["slices"], np.uint64).reshape(width, block["bits"], -1)
+        for query_id, query in zip(query_ids, queries, strict=True):
+            sums, base = score_slices(query, slices)
+            others = np.zeros(slices.shape[2] * 64, np.uint8)
+            others[: len(ids)] = ids != query_id
+            rows = best_rows(sums, np.packbits(others, bitorder="little").view(np.uint64), k)
+            score = np.full(len(rows), base + int(query @ low))
+            for significance, level in enumerate(sums):
+                score += (level[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << significance
+            yield np.stack([np.full(len(rows), query_id), ids[rows], score], axis=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_pylist():
-                ids, low = np.frombuffer(pair["ids"], np.int64), np.frombuffer(pair["low"], np.int64)
-                slices = np.frombuffer(pair["slices"], np.uint64).reshape(width, pair["bits"], -1)
-                found = []
-                queries = np.frombuffer(pair["queries"], np.int64).reshape(-1, width)
-                for query_id, query in zip(np.frombuffer(pair["query_ids"], np.int64), queries, strict=True):
-                    sums, base = score_slices(query, slices)
-                    others = np.zeros(slices.shape[2] * 64, np.uint8)
-                    others[: len(ids)] = ids != query_id
-                    rows = best_rows(sums, np.packbits(others, bitorder="little").view(np.uint64), k)
-                    score = np.full(len(rows), base + int(query @ low))
-                    for significance, level in enumerate(sums):
-                        score += (level[rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64) << significance
-                    found += [(int(query_id), int(ids[r]), int(s)) for r, s in zip(rows, score, strict=True)]
-                columns = list(zip(*found, strict=True)) or [()] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+        """Every query of the task with its best rows in all blocks of the task."""
+        held = [row for batch in batches for row in batch.to_pylist()]
+        own = [row for row in held if row["ids"] is not None]
+        for chunk in held:
+            if own and chunk["query_ids"] is not None:
+                query_ids = np.frombuffer(chunk["query_ids"], np.int64)
+                queries = np.frombuffer(chunk["queries"], chunk["type"]).reshape(-1, width).astype(np.int64)
+                found = np.zeros((0, 3), np.int64)
+                for block in own:
+                    found = _best(np.concatenate([found, *search_block(query_ids, queries, block)]), k)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found.T.copy()], names=["query_id", "vec_id", "score"])
 
     index = stored(
         whole.repartition(blocks, "id").sortWithinPartitions("id").mapInArrow(build, _BLOCK_SCHEMA)
-        .withColumn("block", F.monotonically_increasing_id()),
+        .withColumn("row", F.spark_partition_id() % index_parts),
         "index",
     )
-    block_ids = [r["block"] for r in index.select("block").collect()]  # one number per block of rows
-    queries = whole.where(F.col("id") % query_every == 0).repartition(max(1, blocks // query_every)).mapInArrow(
-        chunk, "query_ids binary, queries binary"
+    queries = whole.where(is_query).repartition(query_parts).mapInArrow(chunk, _CHUNK_SCHEMA).withColumn("column", F.spark_partition_id())
+    # A grid of tasks: every part of the index goes to a row of them, every part of the queries to a column.
+    every = index.withColumn("column", F.explode(F.sequence(F.lit(0), F.lit(query_parts - 1)))).unionByName(
+        queries.withColumn("row", F.explode(F.sequence(F.lit(0), F.lit(index_parts - 1)))), allowMissingColumns=True
     )
-    # The stated queries meet every block of the index; pairs are dealt out evenly.
-    every = queries.withColumn("block", F.explode(F.array(*map(F.lit, block_ids)).cast("array<bigint>")))
-    tasks = max(1, len(block_ids) * -(-total // (query_every * QUERIES_PER_CHUNK)))
-    pairs = every.join(index, "block").repartition(tasks)
+    tasks = every.withColumn("task", (F.col("row") * query_parts + F.col("column")).cast("int")).repartitionById(index_parts * query_parts, "task")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    found = pairs.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    found = tasks.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

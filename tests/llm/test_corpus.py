@@ -350,6 +350,23 @@ def test_search_equals_brute_force(spark):
     assert bit_sliced_search.nearest(table.limit(0)).count() == 0
 
 
+def test_search_in_a_grid_of_tasks(spark, monkeypatch):
+    """Small parts and repeated ids give the same rows as one task."""
+    rng = np.random.default_rng(2)
+    rows = [(i % 190, [float(x) for x in rng.normal(0, 3, 4).round(1)]) for i in range(200)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = sorted(map(tuple, bit_sliced_search.nearest(table, query_every=5).collect()))
+    for name, value in {"ROWS_PER_BLOCK": 30, "QUERIES_PER_CHUNK": 4, "BLOCKS_PER_TASK": 2, "CHUNKS_PER_TASK": 3, "_TASKS": 1}.items():
+        monkeypatch.setattr(bit_sliced_search, name, value)
+    assert sorted(map(tuple, bit_sliced_search.nearest(table, query_every=5).collect())) == whole
+
+
+def test_search_tasks_grow_slowly():
+    """Fifteen million rows need hundreds of tasks, not one for each block and chunk of queries."""
+    index_parts, query_parts = bit_sliced_search._grid(15_000_000 // bit_sliced_search.ROWS_PER_BLOCK, 300_000)
+    assert index_parts * query_parts < 1000
+
+
 def test_licences(spark, docs):
     more = [(900, "x\nThis tool is licensed under the GNU General Public License version 2."), (901, "The driver lost her licence.")]
     found = licence_scan.scan_licences(docs.select("doc_id", "text").union(spark.createDataFrame(more, "a long, b string"))).collect()
