@@ -11,7 +11,9 @@ system API, so it works on any storage Spark can write to.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,15 +135,62 @@ def _concat_in_place(spark: SparkSession, fs, target_path, part_paths, header: s
         return False
 
 
+def _open_records(lines: DataFrame) -> dict[int, int]:
+    """The blocks of the file that begin inside a quoted field, each with the block in which that record begins."""
+    odd = F.count_if(F.regexp_count("line", F.lit('"')) % 2 == 1)
+    found, quoted, began = {}, False, 0
+    for block, changes in sorted(lines.groupBy("block").agg(odd).collect()):  # one row per block
+        if quoted:
+            found[block] = began
+        if changes:
+            began, quoted = block, quoted ^ (changes % 2 == 1)
+    return found
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The file's records in column ``record``, without the header; fields may hold line ends.
+
+    Blocks are read in parallel. What a block has of a record that begins in an
+    earlier one is put behind the piece there.
+    """
+    began = _open_records(lines)
+    schema = pa.schema([("block", pa.int64()), ("began", pa.int64()), ("late", pa.bool_()), ("record", pa.string())])
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Records and pieces of them; ``began`` is set for pieces, and those from a later block are ``late``."""
+        at, held, quoted, late, header = None, [], False, False, False
+        for batch in batches:
+            found = []
+            for block, line in zip(batch["block"].to_pylist(), batch["line"].to_pylist(), strict=True):
+                if block != at:
+                    if held:
+                        found.append((at, began[at] if late else at, late, "\n".join(held)))
+                    at, held, quoted, late, header = block, [], block in began, block in began, block == 0
+                held.append(line)
+                quoted ^= line.count('"') % 2 == 1
+                if not quoted:
+                    if not header:
+                        found.append((at, began[at] if late else None, late, "\n".join(held)))
+                    held, late, header = [], False, False
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
+        if held:
+            row = (at, began[at] if late else at, late, "\n".join(held))
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True))], schema)
+
+    found = lines.mapInArrow(join_lines, "block bigint, began bigint, late boolean, record string")
+    if not began:
+        return found.select("record")
+    # One record at most runs on from a block, so these pieces are few.
+    pieces = F.array_sort(F.collect_list(F.struct("block", "record")))
+    rest = found.where("late").groupBy("began").agg(F.array_join(pieces["record"], "\n").alias("rest"))
+    return found.where("not late").join(F.broadcast(rest), "began", "left").select(F.concat_ws("\n", "record", "rest").alias("record"))
+
+
 def read_statement_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported statement back, every column as text."""
+    """Read an exported statement back, every column as text, in as many tasks as the file has blocks."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in CSV_COLUMNS])
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
     # An unquoted empty field is NULL and a quoted one ("") an empty string; the
     # reader tells them apart only if its NULL marker is not the empty string.
-    return (
-        spark.read.schema(schema)
-        .options(**{**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000"})
-        .option("header", "true")
-        .option("multiLine", "true")
-        .csv(path)
-    )
+    options = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\u0000", "multiLine": "true"}
+    return _records(lines).select(F.from_csv("record", schema.toDDL(), options).alias("row")).select("row.*")

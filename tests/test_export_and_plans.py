@@ -40,6 +40,29 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in back) == sorted(expected)
 
 
+def test_csv_is_read_in_blocks(spark, scratch):
+    """Made-up texts with line ends and quotes, also across several blocks, come back whole."""
+    texts = ["plain", "two\nlines", 'a "quoted"\n\n"end"\r\n', '"\n' * 40, "x" * 90, None, "", "last\n" * 30]
+    rows = [(D("1.00"), "manual", str(i), "na", "na", texts[i % 8], texts[i * 3 % 8], day("2024-03-01"), i) for i in range(60)]
+    statement = spark.createDataFrame(
+        rows,
+        "tx_amount decimal(18,2), source string, id string, category string, subcategory string, "
+        "remarks string, description string, tx_date date, ordinal bigint",
+    )
+    path = export.write_statement_csv(statement, Period("2024-03-01", "2024-03-31"), scratch)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (64, 150, 1000):
+            for name in before:
+                spark.conf.set(name, str(size))
+            back = export.read_statement_csv(spark, path)
+            assert back.rdd.getNumPartitions() > 5
+            assert sorted((int(r.id), r.remarks, r.description) for r in back.collect()) == [(r[8], r[5], r[6]) for r in rows]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_report_job_outputs_agree(spark, sf001):
     out = report_jobs.run_expenditure_report(spark, sf001)
     flow = out.total_flow.first().total_flow
