@@ -11,6 +11,7 @@ from ledgerflow import schemas
 from ledgerflow.operators import categorising, linking, recurring, references, suggestions
 from ledgerflow.operators.sql import duckdb_sql
 from ledgerflow.plans import upkeep_jobs
+from ledgerflow.plans.storage import materialize_all
 from ledgerflow.sources.tables import read_ledgers
 
 
@@ -52,6 +53,13 @@ def test_a_planted_fault_of_each_kind_is_found(spark):
     assert references.highest_named_id(ledgers.with_tables(loans=loans, debits=debits)) == 99
 
 
+def test_no_task_gets_a_copy_of_a_ledger(spark, scratch):
+    materialize_all(march_ledgers(spark).as_dict(), scratch)
+    plan = references.broken_references(read_ledgers(spark, scratch))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3  # the categories of three ledgers
+    assert plan.count("SortMergeJoin") == len(references.REFERENCES) - 3 + 1
+
+
 def test_every_suggested_link_is_accepted(spark, sf001):
     ledgers = read_ledgers(spark, sf001)
     proposed = suggestions.suggest_repayment_links(ledgers.cards, ledgers.debits).where("debit_id is not null")
