@@ -40,7 +40,7 @@ WORDS = 5
 SETS_PER_TASK = 3000
 BROADCAST_IDS = 500_000
 _CHARS_PER_PART = 20_000_000
-_DOCS_PER_BATCH = 8000
+_DOCS_PER_BATCH = 3000
 _SHINGLES_PER_PACK = 2_000_000
 
 

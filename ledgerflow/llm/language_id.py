@@ -10,11 +10,10 @@ language with the smallest sum wins.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from ledgerflow.llm.folds import held_out
 
 UNKNOWN = "und"
 LEAST_KNOWN_SHARE = 0.1
+_DOCS_AT_ONCE = 500
 RESULT_SCHEMA = "doc_id bigint, held_out boolean, lang_pred string, score double"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _PAD = np.uint32(ord("_"))
@@ -58,6 +58,22 @@ def _ranked(codes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return values[order], counts[order]
 
 
+def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in texts of each ``lang``; an n-gram may come in several rows.
+
+    The n-grams of a text take many times its memory, so few texts are counted at once.
+    """
+    for batch in (b.slice(at, _DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, _DOCS_AT_ONCE)):
+        texts: dict[str, list[str]] = {}
+        for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
+            texts.setdefault(lang, []).append(text)
+        for lang, own in texts.items():
+            codes, counts = np.unique(ngram_codes("_".join(own)), return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], names=["lang", "code", "n"]
+            )
+
+
 def learn_profiles(docs: DataFrame, length: int = 400, docs_per_language: int = 3000) -> Profiles:
     """Learn from ``docs`` (``doc_id``, ``text``, ``lang``), rows without text or lang aside.
 
@@ -73,18 +89,7 @@ def learn_profiles(docs: DataFrame, length: int = 400, docs_per_language: int =
         share = min(1.0, docs_per_language / size)
         keep = keep | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts: dict[str, list[str]] = {}
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist(), strict=True):
-                texts.setdefault(lang, []).append(text)
-            for lang, own in texts.items():
-                codes, counts = np.unique(ngram_codes("_".join(own)), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(codes), pa.string()), pa.array(codes), pa.array(counts)], names=["lang", "code", "n"]
-                )
-
-    counted = labelled.where(keep).mapInArrow(count, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    counted = labelled.where(keep).mapInArrow(count_ngrams, "lang string, code bigint, n bigint").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     # One language's distinct n-grams come from the bounded choice above.
     best = Window.partitionBy("lang").orderBy(F.desc("n"), "code")
     rows = counted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= length).collect()
@@ -161,9 +166,9 @@ def keep_recognised(docs: DataFrame, profiles: Profiles) -> DataFrame:
         lang, _, known_share = _compared(text, shared.value)
         return lang if known_share >= LEAST_KNOWN_SHARE else UNKNOWN
 
-    @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
-        return texts.map(recognised)
+    @F.arrow_udf("string")
+    def language(texts: pa.Array) -> pa.Array:
+        return pa.array([recognised(text.as_py()) for text in texts], pa.string())
 
     # Places instead of names, as the other columns may be called anything.
     place = {name: f"c{i}" for i, name in enumerate(docs.columns)}

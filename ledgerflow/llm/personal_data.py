@@ -17,7 +17,6 @@ from collections.abc import Callable, Iterator
 from hashlib import sha256
 from unicodedata import normalize
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -276,9 +275,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     A null text stays null. ``n_chars``, if the column exists, becomes the new length of a text.
     """
 
-    @F.pandas_udf("string")
-    def mask(texts: pd.Series) -> pd.Series:
-        return texts.map(masked)
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array) -> pa.Array:
+        return pa.array([masked(text.as_py()) for text in texts], pa.string())
 
     # Places instead of names, as the other columns may be called anything.
     place = {name: f"c{i}" for i, name in enumerate(docs.columns)}

@@ -5,9 +5,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,17 @@ def test_languages(docs, empty):
     assert language_id.identify_languages(empty, language_id.learn_profiles(empty)).count() == 0
 
 
+def test_counting_ngrams_takes_little_memory():
+    """Eight million made-up letters in one batch."""
+    batch = pa.RecordBatch.from_pydict({"text": ["abcd efg " * 220] * 4000, "lang": ["aa"] * 4000})
+    tracemalloc.start()
+    counted = sum(part["n"].to_numpy().sum() for part in language_id.count_ngrams([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 4000 * len(language_id.ngram_codes("abcd efg " * 220))
+    assert peak < 150e6
+
+
 def test_texts_in_an_unlearned_script_are_dropped(spark, docs):
     """Made-up rows: one Russian and one Chinese sentence, and one in a learned language."""
     rows = [(1, "Это предложение написано по-русски.", None), (2, "这是一个中文句子。", "zh"), (3, "abc bad head cab", None)]
