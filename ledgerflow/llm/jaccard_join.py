@@ -28,6 +28,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,8 +41,10 @@ WORDS = 5
 SETS_PER_TASK = 3000
 BROADCAST_IDS = 500_000
 _CHARS_PER_PART = 20_000_000
-_DOCS_PER_BATCH = 3000
-_SHINGLES_PER_PACK = 2_000_000
+# Rows of packed shingles stay under half a megabyte where they can: the JVM gives larger arrays whole regions of its heap.
+_DOCS_PER_BATCH = 1000
+_BYTES_PER_BATCH = 2_500_000
+_SHINGLES_PER_PACK = 50_000
 
 
 @cache
@@ -82,9 +85,22 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def _batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Few documents at once, fewer if they are long; a very long one comes alone."""
     for batch in batches:
-        for at in range(0, batch.num_rows, _DOCS_PER_BATCH):
-            yield batch.slice(at, _DOCS_PER_BATCH)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            most = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _BYTES_PER_BATCH, "right")) - at
+            size = min(max(most, 1), _DOCS_PER_BATCH)
+            yield batch.slice(at, size)
+            at += size
+
+
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows one by one, as a batch of packed rows is large and needn't be copied whole."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
 
 
 def _rows(schema: pa.Schema, rows: list[dict[str, object]]) -> pa.RecordBatch:
@@ -153,6 +169,27 @@ def _dealt(docs: DataFrame, parts: int) -> DataFrame:
     return docs.mapInArrow(deal, _PART_FIELDS)
 
 
+def mark_recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each part of the hash range: the documents of its recurring shingles. Rows about a batch itself are passed on."""
+    held: dict[int, list[tuple]] = {}
+    for row in _each(batches):
+        if row["ids"] is not None:
+            yield _rows(_PART_SCHEMA, [row])
+        else:
+            held.setdefault(row["part"], []).append((row["batch"], np.frombuffer(row["tokens"], np.uint32), row["counts"]))
+    for part, rows in held.items():
+        tokens = np.concatenate([own for _, own, _ in rows])
+        tokens.sort()
+        recurring = np.unique(tokens[1:][tokens[1:] == tokens[:-1]])
+        del tokens
+        found = []
+        for name, own, packed in rows if len(recurring) else []:
+            shared = _unpacked_places(packed)[recurring.take(np.searchsorted(recurring, own), mode="clip") == own]
+            if len(shared):
+                found.append({"part": part, "batch": name, "counts": _packed_places(shared)})
+        yield _rows(_PART_SCHEMA, found)
+
+
 def _recurring(docs: DataFrame, parts: int) -> DataFrame:
     """``(doc_id, n_shingles, shared, print)``.
 
@@ -160,44 +197,20 @@ def _recurring(docs: DataFrame, parts: int) -> DataFrame:
     documents with equal sets have the same ``print``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each part: the documents of its recurring shingles."""
-        held: dict[int, list[tuple]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["ids"] is not None:
-                    yield _rows(_PART_SCHEMA, [row])
-                else:
-                    held.setdefault(row["part"], []).append((row["batch"], row["tokens"], row["counts"]))
-        for part, rows in held.items():
-            tokens = np.frombuffer(b"".join(t for _, t, _ in rows), np.uint32)
-            order = np.argsort(tokens)
-            same = tokens[order][1:] == tokens[order][:-1]
-            recurs = np.zeros(len(tokens), bool)
-            recurs[order[1:][same]] = recurs[order[:-1][same]] = True
-            at, found = 0, []
-            for name, own, packed in rows:
-                shared = _unpacked_places(packed)[recurs[at : at + len(own) // 4]]
-                at += len(own) // 4
-                if len(shared):
-                    found.append({"part": part, "batch": name, "counts": _packed_places(shared)})
-            yield _rows(_PART_SCHEMA, found)
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after a batch's last document is for shingles that several of its documents have.
         sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_DOCS_PER_BATCH + 1, np.int64))
         known: dict[int, tuple[bytes, bytes, bytes]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                sums[row["batch"]] += np.bincount(_unpacked_places(row["counts"]), minlength=_DOCS_PER_BATCH + 1)
-                if row["ids"] is not None:
-                    known[row["batch"]] = row["ids"], row["tokens"], row["prints"]
+        for row in _each(batches):
+            sums[row["batch"]] += np.bincount(_unpacked_places(row["counts"]), minlength=_DOCS_PER_BATCH + 1)
+            if row["ids"] is not None:
+                known[row["batch"]] = row["ids"], row["tokens"], row["prints"]
         for name, (ids, sizes, prints) in known.items():
             columns = [np.frombuffer(ids, np.int64), np.frombuffer(sizes, np.int64), sums[name][: len(ids) // 8]]
             each = pa.array([prints[i : i + 16] for i in range(0, len(prints), 16)], pa.binary())
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), each], names=["doc_id", "n_shingles", "shared", "print"])
 
-    counted = _dealt(docs, parts).repartitionById(parts, "part").mapInArrow(count, _PART_FIELDS)
+    counted = _dealt(docs, parts).repartitionById(parts, "part").mapInArrow(mark_recurring, _PART_FIELDS)
     return counted.repartition(parts, "batch").mapInArrow(add, "doc_id bigint, n_shingles bigint, shared bigint, print binary")
 
 
@@ -230,11 +243,10 @@ def _unpacked(packs: DataFrame) -> DataFrame:
     """``(doc_id, tokens)``, a row for each set."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ends = np.cumsum(np.frombuffer(row["sizes"], np.int64)) * 8
-                own = [row["tokens"][a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(own, pa.binary())], names=["doc_id", "tokens"])
+        for row in _each(batches):
+            ends = np.cumsum(np.frombuffer(row["sizes"], np.int64)) * 8
+            own = [row["tokens"][a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row["ids"], np.int64)), pa.array(own, pa.binary())], names=["doc_id", "tokens"])
 
     return packs.select("sizes", "tokens", "ids").mapInArrow(unpack, "doc_id bigint, tokens binary")
 
@@ -244,25 +256,23 @@ def _counted(packs: DataFrame, parts: int) -> DataFrame:
     schema = pa.schema([("part", pa.int32()), ("pack", pa.int64()), ("tokens", pa.binary()), ("totals", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                tokens, counts = np.unique(np.frombuffer(row["tokens"], np.uint64), return_counts=True)
-                edges = _edges(tokens, parts).tolist()
-                low, counts = tokens.astype(np.uint32), counts.astype(np.uint32)
-                yield _rows(
-                    schema,
-                    [
-                        {"part": part, "pack": row["pack"], "tokens": low[a:b].tobytes(), "totals": counts[a:b].tobytes()}
-                        for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
-                        if a < b
-                    ],
-                )
+        for row in _each(batches):
+            tokens, counts = np.unique(np.frombuffer(row["tokens"], np.uint64), return_counts=True)
+            edges = _edges(tokens, parts).tolist()
+            low, counts = tokens.astype(np.uint32), counts.astype(np.uint32)
+            yield _rows(
+                schema,
+                [
+                    {"part": part, "pack": row["pack"], "tokens": low[a:b].tobytes(), "totals": counts[a:b].tobytes()}
+                    for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
+                    if a < b
+                ],
+            )
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[dict]] = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                held[row["part"]].append(row)
+        for row in _each(batches):
+            held[row["part"]].append(row)
         for rows in held.values():
             tokens, counts = (np.frombuffer(b"".join(r[c] for r in rows), np.uint32) for c in ("tokens", "totals"))
             _, codes = np.unique(tokens, return_inverse=True)
@@ -303,14 +313,13 @@ def _first_shingles(packs: DataFrame, parts: int) -> DataFrame:
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each pack comes first and the totals of its shingles follow, part by part."""
         pack, totals = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["ids"] is None:
-                    totals.append(row["totals"])
-                    continue
-                if pack:
-                    yield choose(pack, np.frombuffer(b"".join(totals), np.uint32))
-                pack, totals = row, []
+        for row in _each(batches):
+            if row["ids"] is None:
+                totals.append(row["totals"])
+                continue
+            if pack:
+                yield choose(pack, np.frombuffer(b"".join(totals), np.uint32))
+            pack, totals = row, []
         if pack:
             yield choose(pack, np.frombuffer(b"".join(totals), np.uint32))
 
@@ -324,7 +333,7 @@ def _blocks(packs: DataFrame, parts: int) -> DataFrame:
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each set's id with the smallest id that has the same shingle."""
-        rows = [row for batch in batches for row in batch.to_pylist()]
+        rows = list(_each(batches))
         tokens, ids = (np.frombuffer(b"".join(r[c] for r in rows), t) for c, t in (("tokens", np.uint64), ("ids", np.int64)))
         if len(tokens):
             order = np.lexsort((ids, tokens))

@@ -30,6 +30,7 @@ RESULT_SCHEMA = (
 )
 Span = tuple[int, int]
 
+_TEXTS_AT_ONCE = 500
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
@@ -277,7 +278,9 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array([masked(text.as_py()) for text in texts], pa.string())
+        # Few texts at once are Python strings, which take more room than Arrow's.
+        slices = [texts.slice(at, _TEXTS_AT_ONCE) for at in range(0, len(texts), _TEXTS_AT_ONCE)] or [texts]
+        return pa.concat_arrays([pa.array([masked(text.as_py()) for text in few], pa.string()) for few in slices])
 
     # Places instead of names, as the other columns may be called anything.
     place = {name: f"c{i}" for i, name in enumerate(docs.columns)}

@@ -317,6 +317,32 @@ def test_places_of_shingles_take_two_bytes_in_any_number_of_parts(docs):
         assert 2 * sent["c"] == sent["t"]
 
 
+def test_packed_shingles_come_in_small_rows(spark):
+    """Made-up texts: 4000 of 300 words, and 40 of 30,000 words."""
+    few = "concat_ws(' ', transform(sequence(1, {}), i -> concat('w', id, '_', i)))"
+    texts = spark.range(4000, numPartitions=1).selectExpr("id as doc_id", few.format(300) + " as text")
+    for docs in (texts, spark.range(40, numPartitions=1).selectExpr("id as doc_id", few.format(30_000) + " as text")):
+        dealt = jaccard_join._dealt(docs, 4).selectExpr("max(length(tokens))", "max(length(counts))").first()
+        packed = docs.mapInArrow(jaccard_join._packs, jaccard_join._PACK_FIELDS).selectExpr("max(length(tokens))").first()
+        assert max(*dealt, *packed) < 700_000
+
+
+def test_marking_recurring_shingles_takes_little_memory():
+    """Three million made-up shingles in one part of the hash range; one in ten documents repeats another's."""
+    sets = np.random.default_rng(1).integers(0, 1 << 32, (100, 30_000), np.uint32)
+    sets[1::10] = sets[::10]
+    places = jaccard_join._packed_places(np.repeat(np.arange(100), 300))
+    rows = [{"part": 0, "batch": i, "tokens": s.tobytes(), "counts": places} for i, s in enumerate(sets)]
+    batch = jaccard_join._rows(jaccard_join._PART_SCHEMA, rows)
+    del rows
+    tracemalloc.start()
+    marked = {r["batch"]: len(r["counts"]) // 2 for out in jaccard_join.mark_recurring([batch]) for r in out.to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {i for i, n in marked.items() if n == 30_000} == {i for i in range(100) if i % 10 < 2}
+    assert peak < 60e6, peak
+
+
 def test_chance_connects_no_sets(spark):
     """Each text quotes five words of the next one; only the last two are similar."""
     words = [f"w{i}" for i in range(60 * 20 + 5)]
